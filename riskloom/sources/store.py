@@ -43,9 +43,11 @@ class TableStore:
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(hpath))
 
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+    def read(self, name: str, schema: T.StructType | str | None = None) -> DataFrame:
         """Read a table with its declared schema; a missing table reads as empty."""
         schema = schema or schemas.TABLE_SCHEMAS[name]
+        if isinstance(schema, str):
+            schema = T.StructType.fromDDL(schema)
         if not self.exists(name):
             return self.spark.createDataFrame([], schema)
         try:
@@ -62,9 +64,9 @@ class TableStore:
 
     def _detach(self, df: DataFrame, name: str) -> DataFrame:
         """Materialise ``df`` if its plan scans the table about to be replaced."""
-        target = self.path(name)
+        target = _plain_path(self.path(name)).rstrip("/") + "/"
         try:
-            reads_target = any(target in f for f in df.inputFiles())
+            reads_target = any(_plain_path(f).startswith(target) for f in df.inputFiles())
         except Exception:
             reads_target = True
         if reads_target:
@@ -95,6 +97,13 @@ class TableStore:
             counts, "table_name string, rows bigint")
 
 
+def _plain_path(uri: str) -> str:
+    """The path part of a file URI (``file:/a``, ``file:///a`` and ``/a`` all give ``/a``)."""
+    from urllib.parse import urlparse
+
+    return urlparse(uri).path or uri
+
+
 def loans_frame(df: DataFrame) -> DataFrame:
     """The 22 loan-book columns of a frame, in stored order."""
     return df.select(*[F.col(c) for c in schemas.LOAN_COLUMNS])
