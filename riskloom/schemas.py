@@ -61,6 +61,7 @@ TABLE_SCHEMAS = {
     "code_book": CODE_BOOK,
     "loans": LOANS,
     "risk_scores": RISK_SCORES,
+    "current_scores": RISK_SCORES,
     "quarantine": QUARANTINE,
 }
 
