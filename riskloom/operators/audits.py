@@ -70,7 +70,12 @@ def duplicate_load_report(loans: DataFrame) -> DataFrame:
         none_null_equal = ((F.col(f"_nn{i}") == F.col("loan_rows"))
                            & (F.col(f"_lo{i}") == F.col(f"_hi{i}")))
         same = same & (all_null | none_null_equal)
-    grouped = loans.groupBy("member_id").agg(*aggs)
+    # A narrow count finds the repeated members first; the wide comparison then runs
+    # only on their rows. Both aggregates hash on member_id, so the semi join and the
+    # final aggregate reuse one partitioning.
+    repeated = (loans.groupBy("member_id").agg(F.count(F.lit(1)).alias("_k"))
+                .where(F.col("_k") >= 2).select("member_id"))
+    grouped = loans.join(repeated, "member_id", "left_semi").groupBy("member_id").agg(*aggs)
     return (grouped.where(F.col("loan_rows") >= 2)
             .select("member_id", F.col("loan_rows").cast("bigint"), "first_loan_id",
                     "last_loan_id", same.alias("identical")))

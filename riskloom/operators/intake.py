@@ -22,7 +22,6 @@ from riskloom.operators.ordering import dense_positions
 
 LINE_KEY = ["file_name", "line_no"]
 N_FIELDS = len(schemas.APPLICANT_FIELDS)
-INTEGER_PATTERN = r"^[0-9]{1,9}$"
 
 # Above this many code-book rows the labels are joined instead of inlined as maps.
 INLINE_CODE_BOOK_LIMIT = 10_000
@@ -32,8 +31,10 @@ REASON_NOT_INTEGER = "not_integer"
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(file_name, line_no)``; repeated rows are copies of one line."""
-    return lines.dropDuplicates(LINE_KEY)
+    """One row per line. Rows repeating a ``(file_name, line_no)`` are identical
+    copies, so a plain ``distinct`` over the selected columns removes them with a
+    hash aggregate (combined map-side) and no sort."""
+    return lines.distinct()
 
 
 def split_fields(line: str | Column = "line") -> Column:
@@ -45,27 +46,27 @@ def _field(fields: Column, index: int) -> Column:
     return F.try_element_at(fields, F.lit(index + 1))
 
 
-def line_checks(fields: Column) -> tuple[Column, Column]:
-    """(has 21 fields, all integer fields are 1-9 ASCII digits) for a split line."""
-    count_ok = F.size(fields) == F.lit(N_FIELDS)
-    ints_ok = F.lit(True)
-    for i, (_, kind) in enumerate(schemas.APPLICANT_FIELDS):
-        if kind == "int":
-            ints_ok = ints_ok & F.coalesce(_field(fields, i).rlike(INTEGER_PATTERN), F.lit(False))
-    return count_ok, ints_ok
+# A valid line as one anchored pattern: 21 fields separated by single U+0020 spaces,
+# integer fields of 1-9 ASCII digits, any other field free of U+0020 (possibly empty).
+VALID_LINE_PATTERN = (r"\A" + " ".join(r"[0-9]{1,9}" if kind == "int" else r"[^ ]*"
+                                         for _, kind in schemas.APPLICANT_FIELDS) + r"\z")
+
+
+def has_field_count(line: str | Column = "line") -> Column:
+    """True when the line splits into exactly 21 fields (20 spaces)."""
+    x = C.col(line)
+    return (F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit("")))) == F.lit(N_FIELDS - 1)
 
 
 def is_valid_line(line: str | Column = "line") -> Column:
     """True when a raw line is a structurally valid applicant record."""
-    count_ok, ints_ok = line_checks(split_fields(line))
-    return count_ok & ints_ok
+    return F.coalesce(C.col(line).rlike(VALID_LINE_PATTERN), F.lit(False))
 
 
 def invalid_reason(line: str | Column = "line") -> Column:
     """'field_count', 'not_integer' or NULL for a valid line."""
-    count_ok, ints_ok = line_checks(split_fields(line))
-    return (F.when(~count_ok, F.lit(REASON_FIELD_COUNT))
-            .when(~ints_ok, F.lit(REASON_NOT_INTEGER)))
+    return (F.when(~has_field_count(line), F.lit(REASON_FIELD_COUNT))
+            .when(~is_valid_line(line), F.lit(REASON_NOT_INTEGER)))
 
 
 def typed_fields(fields: Column) -> list[Column]:
@@ -79,18 +80,24 @@ def typed_fields(fields: Column) -> list[Column]:
 
 def parse_applicant_lines(lines: DataFrame) -> DataFrame:
     """Valid distinct lines as ``file_name``, ``line_no`` and the 21 typed fields."""
-    fields = split_fields("line")
-    count_ok, ints_ok = line_checks(fields)
+    return parse_valid(distinct_lines(lines.select(*LINE_KEY, "line")).where(is_valid_line("line")))
+
+
+def parse_valid(valid: DataFrame) -> DataFrame:
+    """Typed fields of lines already known to be valid (the line is split once)."""
+    split = valid.select(*LINE_KEY, split_fields("line").alias("_f"))
+    return split.select(*LINE_KEY, *typed_fields(F.col("_f")))
+
+
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Distinct lines with ``reason``: NULL for a valid line, else why it is invalid."""
     return (distinct_lines(lines.select(*LINE_KEY, "line"))
-            .where(count_ok & ints_ok)
-            .select(*LINE_KEY, *typed_fields(fields)))
+            .withColumn("reason", invalid_reason("line")))
 
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     """Every structurally invalid distinct line once, exactly as stored, with a reason."""
-    return (distinct_lines(lines.select(*LINE_KEY, "line"))
-            .withColumn("reason", invalid_reason("line"))
-            .where(F.col("reason").isNotNull()))
+    return checked_lines(lines).where(F.col("reason").isNotNull())
 
 
 # ---------------------------------------------------------------------------
@@ -208,10 +215,14 @@ def to_loans(decoded: DataFrame, id_offset: Column | int = 0,
 
 
 def applicants_to_loans(lines: DataFrame, code_book: DataFrame,
-                        num_partitions: int | None = None) -> DataFrame:
+                        num_partitions: int | None = None, checked: bool = False) -> DataFrame:
     """Valid distinct lines, decoded, numbered 1..n and mapped to loan-book rows
-    (plus ``source_file``/``source_line`` lineage)."""
-    parsed = parse_applicant_lines(lines)
+    (plus ``source_file``/``source_line`` lineage). With ``checked`` the input is
+    already the output of :func:`checked_lines`."""
+    if checked:
+        parsed = parse_valid(lines.where(F.col("reason").isNull()))
+    else:
+        parsed = parse_applicant_lines(lines)
     decoded = decode_codes(parsed, code_book)
     numbered = number_applicants(decoded, num_partitions)
     return to_loans(numbered)

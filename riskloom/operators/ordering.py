@@ -7,17 +7,19 @@ tasks), sorted inside each partition and tagged with their index in it. The per
 partition counts -- one row per partition, a size fixed by the partition count --
 give each partition's starting offset, which is broadcast back.
 
-The tagged rows are checkpointed in the cluster's checkpoint folder before they are
-counted and joined, so both uses see the same materialised rows even if a task is
-retried on another executor.
+The tagged rows are persisted (memory, spilling to disk) before they are counted
+and joined, so both uses read the same rows. Recomputing a lost partition is
+deterministic: the range bounds are fixed once per exchange, a partition always
+receives the same key range, and the sort on a unique key fixes the order, so a
+retried task on another executor reproduces exactly the same ids.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.session import checkpoint_root
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -38,8 +40,7 @@ def dense_positions(df: DataFrame, order_by: list[str], partition_by: list[str]
               .sortWithinPartitions(*keys)
               .withColumn("_rid", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright("_rid", _ROW_BITS)))
-    checkpoint_root(spark)
-    tagged = tagged.checkpoint(eager=True)
+    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
 
     group = ["_part"] + partition_by
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

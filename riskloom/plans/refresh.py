@@ -12,6 +12,7 @@ Refresh rules of the loan book:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +27,14 @@ from riskloom.sources.store import TableStore, loans_frame
 def load_applicants(lines: DataFrame, code_book: DataFrame, store: TableStore) -> dict:
     """Full load: quarantine invalid lines, empty ``risk_scores``, overwrite ``loans``
     with the decoded, numbered valid lines, then verify the stored book."""
-    store.overwrite("quarantine", intake.quarantine_bad_lines(lines))
-    rows = intake.applicants_to_loans(lines, code_book)
-    store.truncate("risk_scores")
-    store.overwrite("loans", rows)
+    checked = intake.checked_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.overwrite("quarantine", checked.where(F.col("reason").isNotNull()))
+        rows = intake.applicants_to_loans(checked, code_book, checked=True)
+        store.truncate("risk_scores")
+        store.overwrite("loans", rows)
+    finally:
+        checked.unpersist()
     check = audits.verify_loans_load(store.read("loans")).first()
     return {"verification": check}
 

@@ -115,8 +115,7 @@ def count_batch(batch: DataFrame, batch_id: int, store: TableStore) -> None:
     new_lines = (intake.distinct_lines(dated.select(*intake.LINE_KEY, "line", "business_date"))
                  .join(seen, intake.LINE_KEY, "left_anti"))
     fields = intake.split_fields("line")
-    count_ok, ints_ok = intake.line_checks(fields)
-    valid = count_ok & ints_ok
+    valid = intake.is_valid_line("line")
     lines = (new_lines.groupBy("business_date")
              .agg(F.count(F.lit(1)).alias("distinct_lines"),
                   F.count_if(valid).alias("valid_lines"),
