@@ -135,6 +135,14 @@ def default_by_employment(loans: DataFrame, scores: DataFrame) -> DataFrame:
                     F.col("total_defaults").cast("bigint"), _rate(), _prob_pct())
 
 
+def exposure_by_term(loans: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per loan term: loans, exposure, defaults, default rate and mean probability,
+    the duration counterpart of the purpose and employment views."""
+    s = _summary(loans, scores, "term", from_scores=False)
+    return s.select("term", F.col("total_loans").cast("bigint"), _exposure(),
+                    F.col("total_defaults").cast("bigint"), _rate(), _prob_pct())
+
+
 def applicant_detail(loans: DataFrame, scores: DataFrame) -> DataFrame:
     """One row per loan-score pair with applicant attributes, flag, probability, tier."""
     l = loans.select(
@@ -186,18 +194,32 @@ def _unrounded_rate(d: str, n: str) -> "F.Column":
     return F.col(d).cast("decimal(19,0)") / F.col(n).cast("decimal(19,0)")
 
 
+SEGMENT_KEYS = ["risk_tier", "purpose", "employment_length"]
+
+
 def ranked_segments(loans: DataFrame, scores: DataFrame) -> DataFrame:
-    """Tier, purpose and employment segments ranked by default rate within each type."""
-    parts = []
-    for seg_type, key, from_scores in (("risk_tier", "risk_tier", True),
-                                       ("purpose", "purpose", False),
-                                       ("employment_length", "employment_length", False)):
-        s = _summary(loans, scores, key, from_scores)
-        parts.append(s.select(
-            F.lit(seg_type).alias("segment_type"), F.col(key).alias("segment"),
-            F.col("total_loans").cast("bigint"), F.col("total_defaults").cast("bigint"),
-            _rate(), _unrounded_rate("total_defaults", "total_loans").alias("_rate")))
-    stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    """Tier, purpose and employment segments ranked by default rate within each type.
+
+    All three summaries come from one join and one aggregation over grouping sets,
+    so the loan book and the scores are each scanned and shuffled once."""
+    pairs = weighted_pairs(loans, scores, ["purpose", "employment_length"], ["risk_tier"])
+    n = F.col("n_pairs")
+    grouped = (pairs.groupingSets([[k] for k in SEGMENT_KEYS], *SEGMENT_KEYS)
+               .agg(F.sum(n).alias("total_loans"), F.sum(F.col("_default") * n).alias("total_defaults"),
+                    F.grouping_id().alias("_gid")))
+    # grouping_id sets one bit per key left out, the first key being the highest bit.
+    width = len(SEGMENT_KEYS)
+    seg_type = None
+    segment = None
+    for i, k in enumerate(SEGMENT_KEYS):
+        gid = (2 ** width - 1) - 2 ** (width - 1 - i)
+        is_k = F.col("_gid") == gid
+        seg_type = F.when(is_k, F.lit(k)) if seg_type is None else seg_type.when(is_k, F.lit(k))
+        segment = F.when(is_k, F.col(k)) if segment is None else segment.when(is_k, F.col(k))
+    stacked = grouped.select(
+        seg_type.alias("segment_type"), segment.alias("segment"),
+        F.col("total_loans").cast("bigint"), F.col("total_defaults").cast("bigint"),
+        _rate(), _unrounded_rate("total_defaults", "total_loans").alias("_rate"))
     # A handful of segments per type: the window runs on the tiny summary.
     w = (Window.partitionBy("segment_type")
          .orderBy(F.desc("default_rate_pct"), F.desc("_rate"), F.asc_nulls_last("segment")))

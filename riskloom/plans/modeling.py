@@ -26,6 +26,29 @@ def stratified_split(spark: SparkSession, root: str) -> DataFrame:
     return features.stratified_split(features.build_feature_matrix(T.loans(spark, root)))
 
 
+# Fitted models of recent inputs, so the reports of one loan book share one fit.
+_FITS: dict = {}
+_FITS_KEPT = 2
+
+
+def fitted_models(spark: SparkSession, root: str) -> models.FittedModels:
+    """Both models fitted on the loan book in ``root``; reused while its files are
+    unchanged (keyed by path, size and modification time of every input file)."""
+    loans = T.loans(spark, root)
+    key = (id(spark), T.snapshot(spark, loans))
+    if key not in _FITS:
+        while len(_FITS) >= _FITS_KEPT:
+            _release(_FITS.pop(next(iter(_FITS))))
+        _FITS[key] = models.fit_both(loans)
+    return _FITS[key]
+
+
+def _release(fitted: models.FittedModels) -> None:
+    for p in fitted.test_predictions.values():
+        p.unpersist()
+    fitted.data.train.unpersist()
+
+
 def fit_logistic_regression(spark: SparkSession, root: str) -> DataFrame:
     data = models.prepare(T.loans(spark, root))
     model = models.fit_logistic(data.train, data.n_train)
@@ -33,22 +56,21 @@ def fit_logistic_regression(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_gradient_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
-    data = models.prepare(T.loans(spark, root))
-    model = models.fit_gbt(data.train)
-    return models.predict(model, data.test).select(
-        "loan_id", "probability", F.col("prediction").cast("int").alias("prediction"))
+    preds = fitted_models(spark, root).test_predictions[models.BOOSTING]
+    return preds.select("loan_id", "probability",
+                        F.col("prediction").cast("int").alias("prediction"))
 
 
 def holdout_predictions(spark: SparkSession, root: str) -> DataFrame:
-    return models.holdout_predictions(models.fit_both(T.loans(spark, root)))
+    return models.holdout_predictions(fitted_models(spark, root))
 
 
 def select_best_model(spark: SparkSession, root: str) -> DataFrame:
-    return models.model_comparison(models.fit_both(T.loans(spark, root)))
+    return models.model_comparison(fitted_models(spark, root))
 
 
 def holdout_classification_reports(spark: SparkSession, root: str) -> DataFrame:
-    return models.holdout_reports(models.fit_both(T.loans(spark, root)))
+    return models.holdout_reports(fitted_models(spark, root))
 
 
 def holdout_tier_default_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -83,13 +105,14 @@ def load_selected_model(store: TableStore):
 
 
 def run_scoring(loans: DataFrame, store: TableStore, as_of: dt.datetime | None = None,
-                trees: int = models.GBT_TREES) -> dict:
+                trees: int = models.GBT_TREES,
+                fitted: models.FittedModels | None = None) -> dict:
     """The scoring job: encode, split, fit both models, report test AUC and
     classification reports, keep the better model (a tie keeps boosting), score all
     loans without refitting, overwrite ``risk_scores`` and verify per tier.
 
     Returns the fitted models, the comparison, the reports and the verification."""
-    fitted = models.fit_both(loans, trees=trees)
+    fitted = fitted or models.fit_both(loans, trees=trees)
     comparison = models.model_comparison(fitted).collect()
     reports = models.holdout_reports(fitted).collect()
     chosen = fitted.models[fitted.selected]
@@ -108,5 +131,5 @@ def score_loans(spark: SparkSession, root: str, store_root: str | None = None) -
     scores read back. Without ``store_root`` the store is a fresh run folder under
     the cluster's checkpoint location."""
     store = TableStore(spark, store_root or run_folder(spark, "score-loans"))
-    run_scoring(T.loans(spark, root), store)
+    run_scoring(T.loans(spark, root), store, fitted=fitted_models(spark, root))
     return store.read("risk_scores")

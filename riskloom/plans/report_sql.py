@@ -70,6 +70,13 @@ SELECT l.employment_length, CAST(count(*) AS BIGINT) AS total_loans,
 FROM {_PAIRS} GROUP BY l.employment_length
 """
 
+EXPOSURE_BY_TERM = f"""
+SELECT l.term, CAST(count(*) AS BIGINT) AS total_loans, {_EXPOSURE} AS total_exposure,
+       CAST({_DEFAULTS} AS BIGINT) AS total_defaults,
+       {_rate(_DEFAULTS, 'count(*)')} AS default_rate_pct, {_PROB_PCT} AS avg_default_prob_pct
+FROM {_PAIRS} GROUP BY l.term
+"""
+
 _DETAIL_COLUMNS = f"""
        l.loan_id, l.loan_amount, l.term, l.installment, l.grade AS checking_status,
        l.sub_grade AS credit_history, l.employment_length, l.home_ownership, l.purpose,
@@ -330,6 +337,7 @@ REPORT_SQL = {
     "default_by_purpose": DEFAULT_BY_PURPOSE,
     "default_by_employment": DEFAULT_BY_EMPLOYMENT,
     "applicant_detail": APPLICANT_DETAIL,
+    "exposure_by_term": EXPOSURE_BY_TERM,
     "ranked_segments": RANKED_SEGMENTS,
     "top_risky_applicants": TOP_RISKY_APPLICANTS,
     "top_risky_per_purpose": TOP_RISKY_PER_PURPOSE,

@@ -39,6 +39,10 @@ def default_by_employment(spark: SparkSession, root: str) -> DataFrame:
     return kpis.default_by_employment(*_book(spark, root))
 
 
+def exposure_by_term(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.exposure_by_term(*_book(spark, root))
+
+
 def applicant_detail(spark: SparkSession, root: str) -> DataFrame:
     return kpis.applicant_detail(*_book(spark, root))
 
