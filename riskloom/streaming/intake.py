@@ -1,16 +1,22 @@
 """Continuous intake of landed applicant files with Structured Streaming.
 
-Landed files are read as a file stream with the declared ``applicant_lines`` schema.
-Each micro-batch is handled in ``foreachBatch`` and written to tables partitioned by
-``batch_id`` with dynamic partition overwrite. Spark records a batch as done in the
-query checkpoint only after the sink returns, and a batch replayed after a restart
-rewrites exactly its own partition -- so no line is lost and none is written twice.
-Lines already stored by an earlier batch (repeats that land later) are skipped by an
-anti join on ``(file_name, line_no)``.
+Landed files are read as a file stream with the declared ``applicant_lines`` schema,
+in landing order. Repeated lines are removed by Spark's streaming de-duplication
+with a watermark on ``landed_at``: its state holds only the keys of the recent
+landing window and lives in the query checkpoint, so no micro-batch reads the loaded
+history back. Copies of a line are identical rows (same ``landed_at``), so a copy
+arriving after the watermark has passed is a late duplicate and is dropped too.
+
+Each de-duplicated micro-batch is written in ``foreachBatch`` to tables partitioned
+by ``batch_id`` with dynamic partition overwrite. Spark marks a batch done in the
+checkpoint only after the sink returns, and a replayed batch recomputes the same
+rows from the same state version and rewrites exactly its own partition -- so no
+line is lost and none is written twice.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,22 +31,35 @@ from riskloom.sources.store import TableStore
 BATCH = "batch_id"
 STREAM_LOANS = "stream_loans"
 STREAM_QUARANTINE = "stream_quarantine"
-INTAKE_PARTIALS = "intake_partials"
-INTAKE_SEEN = "intake_seen_lines"
+STREAM_STATS = "stream_stats"
+INTAKE_ROWS = "intake_rows"
+INTAKE_LINES = "intake_lines"
+
+# How far landing may run out of order before a line counts as late.
+DEFAULT_LANDING_DELAY = "2 days"
 
 STREAM_LOANS_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
     + schemas.LOANS.fields + [T.StructField(BATCH, T.LongType())])
 QUARANTINE_SCHEMA = T.StructType(schemas.QUARANTINE.fields + [T.StructField(BATCH, T.LongType())])
+STATS_SCHEMA = T.StructType([T.StructField("max_member_id", T.LongType()),
+                             T.StructField(BATCH, T.LongType())])
 
 
 def landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream of landed applicant-line files (Parquet), in landing order."""
+    """Stream of landed applicant-line files (Parquet), oldest file first."""
     return (spark.readStream.schema(schemas.APPLICANT_LINES)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(landing_dir))
 
 
+def first_landings(stream: DataFrame, delay: str = DEFAULT_LANDING_DELAY) -> DataFrame:
+    """One row per ``(file_name, line_no)``: later copies are dropped by watermarked
+    streaming de-duplication (state bounded by the landing window)."""
+    return (stream.withWatermark("landed_at", delay)
+            .dropDuplicatesWithinWatermark(intake.LINE_KEY))
+
+
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     """Replace exactly this batch's partition of a table partitioned by ``batch_id``."""
     (df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
@@ -48,37 +67,36 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy(BATCH).parquet(path))
 
 
-def _earlier(store: TableStore, name: str, schema: T.StructType, batch_id: int) -> DataFrame:
-    return store.read(name, schema).where(F.col(BATCH) < F.lit(batch_id))
-
-
 def ingest_batch(batch: DataFrame, batch_id: int, code_book: DataFrame, store: TableStore) -> None:
-    """Validate, decode, number and store one micro-batch of landed lines."""
-    lines = intake.distinct_lines(batch.select(*intake.LINE_KEY, "line"))
-    stored = _earlier(store, STREAM_LOANS, STREAM_LOANS_SCHEMA, batch_id)
-    held = _earlier(store, STREAM_QUARANTINE, QUARANTINE_SCHEMA, batch_id)
-    seen = stored.select(*intake.LINE_KEY).unionByName(held.select(*intake.LINE_KEY))
-    fresh = lines.join(seen, intake.LINE_KEY, "left_anti")
-
-    bad = fresh.withColumn("reason", intake.invalid_reason("line")).where(F.col("reason").isNotNull())
-    write_batch_partition(bad, store.path(STREAM_QUARANTINE), batch_id)
-
-    offset = stored.agg(F.coalesce(F.max("member_id"), F.lit(0)).alias("m")).first()["m"]
-    parsed = intake.parse_applicant_lines(fresh)
-    decoded = intake.decode_codes(parsed, code_book)
-    numbered = dense_positions(decoded, intake.LINE_KEY, position="member_id")
-    rows = intake.to_loans(numbered, id_offset=int(offset))
-    out = rows.select(F.col("source_file").alias("file_name"), F.col("source_line").alias("line_no"),
-                      *schemas.LOAN_COLUMNS)
-    write_batch_partition(out, store.path(STREAM_LOANS), batch_id)
+    """Validate, decode, number and store one de-duplicated micro-batch."""
+    lines = (batch.select(*intake.LINE_KEY, "line")
+             .withColumn("reason", intake.invalid_reason("line"))
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    write_batch_partition(lines.where(F.col("reason").isNotNull()),
+                          store.path(STREAM_QUARANTINE), batch_id)
+
+    earlier = store.read(STREAM_STATS, STATS_SCHEMA).where(F.col(BATCH) < F.lit(batch_id))
+    offset = int(earlier.agg(F.coalesce(F.max("max_member_id"), F.lit(0))).first()[0])
+    valid = lines.where(F.col("reason").isNull())
+    numbered = dense_positions(intake.decode_codes(intake.parse_valid(valid), code_book),
+                               intake.LINE_KEY, position="member_id")
+    rows = intake.to_loans(numbered, id_offset=offset)
+    write_batch_partition(rows.select(F.col("source_file").alias("file_name"),
+                                      F.col("source_line").alias("line_no"), *schemas.LOAN_COLUMNS),
+                          store.path(STREAM_LOANS), batch_id)
+    top = valid.agg((F.count(F.lit(1)) + F.lit(offset)).cast("bigint").alias("max_member_id"))
+    write_batch_partition(top, store.path(STREAM_STATS), batch_id)
+    lines.unpersist()
 
 
 def start_ingest(spark: SparkSession, landing_dir: str, code_book: DataFrame, store: TableStore,
-                 checkpoint: str, available_now: bool = True,
-                 max_files_per_trigger: int = 1) -> StreamingQuery:
-    """Start the continuous ingest; progress is kept in ``checkpoint``."""
+                 checkpoint: str, available_now: bool = True, max_files_per_trigger: int = 1,
+                 delay: str = DEFAULT_LANDING_DELAY) -> StreamingQuery:
+    """Start the continuous ingest; progress and de-duplication state are kept in
+    ``checkpoint``."""
     book = code_book.cache()
-    writer = (landed_lines(spark, landing_dir, max_files_per_trigger).writeStream
+    lines = first_landings(landed_lines(spark, landing_dir, max_files_per_trigger), delay)
+    writer = (lines.writeStream
               .foreachBatch(lambda df, bid: ingest_batch(df, bid, book, store))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -94,55 +112,49 @@ def stream_loans(store: TableStore) -> DataFrame:
 # Running intake counts per business date
 # ---------------------------------------------------------------------------
 
-PARTIALS_SCHEMA = T.StructType([
-    T.StructField("business_date", T.DateType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("distinct_lines", T.LongType()),
-    T.StructField("valid_lines", T.LongType()),
-    T.StructField("defaulted_lines", T.LongType()),
-    T.StructField(BATCH, T.LongType()),
-])
-SEEN_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()),
-                            T.StructField("line_no", T.LongType()),
-                            T.StructField(BATCH, T.LongType())])
-
-
-def count_batch(batch: DataFrame, batch_id: int, store: TableStore) -> None:
-    """Per business date: this batch's rows and its lines not seen in earlier batches."""
-    dated = batch.withColumn("business_date", C.business_date("file_name"))
-    rows = dated.groupBy("business_date").agg(F.count(F.lit(1)).alias("rows"))
-    seen = _earlier(store, INTAKE_SEEN, SEEN_SCHEMA, batch_id).select(*intake.LINE_KEY)
-    new_lines = (intake.distinct_lines(dated.select(*intake.LINE_KEY, "line", "business_date"))
-                 .join(seen, intake.LINE_KEY, "left_anti"))
-    fields = intake.split_fields("line")
-    valid = intake.is_valid_line("line")
-    lines = (new_lines.groupBy("business_date")
-             .agg(F.count(F.lit(1)).alias("distinct_lines"),
-                  F.count_if(valid).alias("valid_lines"),
-                  F.count_if(valid & (F.try_element_at(fields, F.lit(21)).cast("int") == 2))
-                  .alias("defaulted_lines")))
-    partial = (rows.join(lines, "business_date", "full_outer")
-               .select(F.coalesce(rows["business_date"], lines["business_date"]).alias("business_date"),
-                       F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-                       F.coalesce("distinct_lines", F.lit(0)).cast("bigint").alias("distinct_lines"),
-                       F.coalesce("valid_lines", F.lit(0)).cast("bigint").alias("valid_lines"),
-                       F.coalesce("defaulted_lines", F.lit(0)).cast("bigint").alias("defaulted_lines")))
-    write_batch_partition(new_lines.select(*intake.LINE_KEY), store.path(INTAKE_SEEN), batch_id)
-    write_batch_partition(partial, store.path(INTAKE_PARTIALS), batch_id)
+ROWS_SCHEMA = "business_date date, rows bigint"
+LINES_SCHEMA = "business_date date, distinct_lines bigint, valid_lines bigint, defaulted_lines bigint"
+
+
+def _publish(store: TableStore, name: str):
+    def write(df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(store.path(name))
+    return write
 
 
 def start_intake_counts(spark: SparkSession, landing_dir: str, store: TableStore, checkpoint: str,
-                        available_now: bool = True, max_files_per_trigger: int = 1) -> StreamingQuery:
-    writer = (landed_lines(spark, landing_dir, max_files_per_trigger).writeStream
-              .foreachBatch(lambda df, bid: count_batch(df, bid, store))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+                        available_now: bool = True, max_files_per_trigger: int = 1,
+                        delay: str = DEFAULT_LANDING_DELAY) -> list[StreamingQuery]:
+    """Two stateful aggregations per business date, each with its own checkpoint:
+    every landed row, and the first landing of each line (valid and defaulted)."""
+    def source():
+        return landed_lines(spark, landing_dir, max_files_per_trigger)
+
+    rows = (source().withColumn("business_date", C.business_date("file_name"))
+            .groupBy("business_date").agg(F.count(F.lit(1)).cast("bigint").alias("rows")))
+    valid = intake.is_valid_line("line")
+    defaulted = valid & (F.substring_index(F.col("line"), " ", -1).try_cast("int") == F.lit(2))
+    lines = (first_landings(source(), delay)
+             .withColumn("business_date", C.business_date("file_name"))
+             .groupBy("business_date")
+             .agg(F.count(F.lit(1)).cast("bigint").alias("distinct_lines"),
+                  F.count_if(valid).cast("bigint").alias("valid_lines"),
+                  F.count_if(defaulted).cast("bigint").alias("defaulted_lines")))
+    queries = []
+    for name, agg in ((INTAKE_ROWS, rows), (INTAKE_LINES, lines)):
+        writer = (agg.writeStream.outputMode("complete").foreachBatch(_publish(store, name))
+                  .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}"))
+        writer = writer.trigger(availableNow=True) if available_now else writer
+        queries.append(writer.start())
+    return queries
 
 
 def intake_counts(store: TableStore) -> DataFrame:
-    """Running totals per business date over every batch processed so far."""
-    partials = store.read(INTAKE_PARTIALS, PARTIALS_SCHEMA)
-    return (partials.groupBy("business_date")
-            .agg(*[F.sum(c).cast("bigint").alias(c)
-                   for c in ("rows", "distinct_lines", "valid_lines", "defaulted_lines")]))
+    """Current totals per business date (NULL date its own group)."""
+    rows = store.read(INTAKE_ROWS, ROWS_SCHEMA)
+    lines = store.read(INTAKE_LINES, LINES_SCHEMA)
+    both = rows.join(lines, rows["business_date"].eqNullSafe(lines["business_date"]), "full_outer")
+    return both.select(
+        F.coalesce(rows["business_date"], lines["business_date"]).alias("business_date"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c.split(".")[-1]) for c in (
+            "rows", "distinct_lines", "valid_lines", "defaulted_lines")])

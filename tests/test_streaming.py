@@ -19,9 +19,10 @@ def _land(spark, rows, folder, schema=schemas.APPLICANT_LINES):
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
 
 
-def _run(q):
-    q.awaitTermination()
-    assert q.exception() is None
+def _run(queries):
+    for q in queries if isinstance(queries, list) else [queries]:
+        q.awaitTermination()
+        assert q.exception() is None
 
 
 def test_ingest_stream_survives_restart(spark, scratch):
