@@ -15,12 +15,13 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskloom import schemas
 from riskloom.operators import audits, intake, kpis
 from riskloom.operators.ordering import dense_positions
 from riskloom.session import run_folder
-from riskloom.sources import tables as T
+from riskloom.sources import tables
 from riskloom.sources.store import TableStore, loans_frame
 
 
@@ -42,7 +43,7 @@ def load_applicants(lines: DataFrame, code_book: DataFrame, store: TableStore) -
 def ingest_applicants(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Whole ingest job over the landed lines in ``root``; returns the stored loans."""
     store = TableStore(spark, store_root or run_folder(spark, "ingest"))
-    load_applicants(T.applicant_lines(spark, root), T.code_book(spark, root), store)
+    load_applicants(tables.applicant_lines(spark, root), tables.code_book(spark, root), store)
     return store.read("loans")
 
 
@@ -88,27 +89,51 @@ def append_applicants(lines: DataFrame, code_book: DataFrame, store: TableStore)
 
 
 CURRENT_SCORES = "current_scores"
+# Hash buckets of loan_id in the current-scores table; a merge rewrites only the
+# buckets its batch touches.
+MERGE_BUCKETS = 64
+_BUCKET = "key_bucket"
+CURRENT_SCORES_SCHEMA = T.StructType(schemas.RISK_SCORES.fields
+                                     + [T.StructField(_BUCKET, T.IntegerType())])
 
 
-def merge_scores(store: TableStore, updates: DataFrame, target: str = CURRENT_SCORES) -> None:
+def _loan_bucket(buckets: int = MERGE_BUCKETS) -> "F.Column":
+    return F.pmod(F.xxhash64(F.col("loan_id")), F.lit(buckets)).cast("int")
+
+
+def merge_scores(store: TableStore, updates: DataFrame, target: str = CURRENT_SCORES,
+                 buckets: int = MERGE_BUCKETS) -> None:
     """Upsert score rows into ``target`` keyed by ``loan_id``: a newer score replaces
     the held one; at equal time the higher probability (NULL lowest), then the greater
-    tier wins. Replaying a batch changes nothing."""
-    current = store.read(target, schemas.RISK_SCORES)
-    merged = audits.latest_score_per_loan(current.unionByName(updates))
-    store.overwrite(target, merged)
+    tier wins. Replaying a batch changes nothing.
+
+    Only the loan-id buckets present in the batch are read (partition pruning),
+    merged and rewritten. Size ``buckets`` so a bucket is a few hundred MB; it must
+    stay the same for the life of the table."""
+    batch = updates.select(*schemas.SCORE_COLUMNS).withColumn(_BUCKET, _loan_bucket(buckets))
+    touched = sorted(r[_BUCKET] for r in batch.select(_BUCKET).distinct().collect())
+    if not touched:
+        return
+    held = (store.read(target, CURRENT_SCORES_SCHEMA).where(F.col(_BUCKET).isin(touched))
+            .select(*schemas.SCORE_COLUMNS))
+    merged = audits.latest_score_per_loan(held.unionByName(batch.drop(_BUCKET)))
+    store.overwrite_partitions(target, merged.withColumn(_BUCKET, _loan_bucket(buckets)), [_BUCKET])
+
+
+def current_scores(store: TableStore, target: str = CURRENT_SCORES) -> DataFrame:
+    return store.read(target, CURRENT_SCORES_SCHEMA).drop(_BUCKET)
 
 
 def merge_scores_upsert(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Apply the stored score rows as update batches, one per scoring day in time
     order, to an initially empty current-scores table; returns that table."""
     store = TableStore(spark, store_root or run_folder(spark, "merge-scores"))
-    scores = T.risk_scores(spark, root)
+    scores = tables.risk_scores(spark, root)
     day = F.to_date("scored_at")
     days = [r["d"] for r in scores.select(day.alias("d")).distinct().orderBy("d").collect()]
     for d in days:
         merge_scores(store, scores.where(day == F.lit(d)))
-    return store.read(CURRENT_SCORES, schemas.RISK_SCORES)
+    return current_scores(store)
 
 
 def end_to_end_refresh(spark: SparkSession, root: str, store_root: str | None = None,
@@ -120,6 +145,6 @@ def end_to_end_refresh(spark: SparkSession, root: str, store_root: str | None =
     from riskloom.plans.modeling import run_scoring
 
     store = TableStore(spark, store_root or run_folder(spark, "nightly"))
-    load_applicants(T.applicant_lines(spark, root), T.code_book(spark, root), store)
+    load_applicants(tables.applicant_lines(spark, root), tables.code_book(spark, root), store)
     run_scoring(store.read("loans"), store, trees=trees or models.GBT_TREES)
     return kpis.view_row_counts(spark, store.read("loans"), store.read("risk_scores"))

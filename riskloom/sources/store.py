@@ -78,6 +78,12 @@ class TableStore:
         """Replace the whole table with ``df``."""
         self._detach(df, name).write.mode("overwrite").parquet(self.path(name))
 
+    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
+        """Replace only the partitions of ``name`` that ``df`` has rows for."""
+        (self._detach(df, name).repartition(*partition_by)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by).parquet(self.path(name)))
+
     def append(self, name: str, df: DataFrame) -> None:
         """Add the rows of ``df`` to the table, creating it when missing."""
         self._detach(df, name).write.mode("append").parquet(self.path(name))

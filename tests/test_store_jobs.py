@@ -80,6 +80,6 @@ def test_merge_is_order_and_replay_independent(spark, scratch):
     refresh.merge_scores(store, day2)
     refresh.merge_scores(store, updates.where(F.col("scored_at") == F.lit(t1)))
     refresh.merge_scores(store, day2)
-    got = {r.loan_id: (r.default_probability, r.risk_tier) for r in store.read("current_scores").collect()}
+    got = {r.loan_id: (r.default_probability, r.risk_tier) for r in refresh.current_scores(store).collect()}
     assert got == {1: (Decimal("0.7000"), "High"), 2: (Decimal("0.1000"), "Low"),
                    3: (Decimal("0.5000"), "Medium")}
