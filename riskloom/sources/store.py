@@ -49,11 +49,11 @@ class TableStore:
         if isinstance(schema, str):
             schema = T.StructType.fromDDL(schema)
         if not self.exists(name):
-            return self.spark.createDataFrame([], schema)
+            return empty_frame(self.spark, schema)
         try:
             return self.spark.read.schema(schema).parquet(self.path(name))
         except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+            return empty_frame(self.spark, schema)
 
     def read_loans_with_lineage(self) -> DataFrame:
         schema = T.StructType(schemas.LOANS.fields + LINEAGE.fields)
@@ -93,8 +93,7 @@ class TableStore:
         schema = schemas.TABLE_SCHEMAS.get(name)
         if schema is None:
             schema = self.read(name).schema
-        empty = self.spark.createDataFrame([], schema)
-        empty.coalesce(1).write.mode("overwrite").parquet(self.path(name))
+        empty_frame(self.spark, schema).write.mode("overwrite").parquet(self.path(name))
 
     def row_counts(self, names: list[str]) -> DataFrame:
         """One row per table: ``table_name`` and its stored row count, read back."""
@@ -103,6 +102,12 @@ class TableStore:
             counts, "table_name string, rows bigint")
 
 
+def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty DataFrame with ``schema``, built in the JVM (no Python rows)."""
+    return spark.range(0, numPartitions=1).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def _plain_path(uri: str) -> str:
     """The path part of a file URI (``file:/a``, ``file:///a`` and ``/a`` all give ``/a``)."""
     from urllib.parse import urlparse
