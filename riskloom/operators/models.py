@@ -160,8 +160,11 @@ def score_all(model, loans: DataFrame, encoding: DataFrame | None = None,
     """Score every feature-matrix row with ``model`` (training rows included).
 
     ``default_probability`` is rounded half to even to four places; the tier comes
-    from the unrounded probability; ``scored_at`` is one run time for all rows."""
-    as_of = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    from the unrounded probability; ``scored_at`` is one run time for all rows (a naive
+    ``as_of`` is read as UTC)."""
+    as_of = as_of or dt.datetime.now(dt.timezone.utc)
+    if as_of.tzinfo is None:
+        as_of = as_of.replace(tzinfo=dt.timezone.utc)
     matrix = build_feature_matrix(loans, encoding)
     scored = model.transform(assemble(matrix))
     p = vector_to_array(F.col("probability")).getItem(1)

@@ -92,7 +92,7 @@ def start_scoring(spark: SparkSession, landing_dir: str, model, encoding: DataFr
     enc = encoding.cache()
 
     def score(df: DataFrame, batch_id: int) -> None:
-        as_of = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        as_of = dt.datetime.now(dt.timezone.utc)
         write_batch_partition(models.score_all(model, df, enc, as_of=as_of),
                               store.path(STREAM_SCORES), batch_id)
 
