@@ -123,3 +123,21 @@ def verify_loans_load(loans: DataFrame) -> DataFrame:
 def purge_orphan_scores(scores: DataFrame, loans: DataFrame) -> DataFrame:
     """Score rows whose loan exists, as a multiset (a semi join keeps repeats)."""
     return scores.join(loans.select("loan_id"), "loan_id", "left_semi")
+
+
+def score_drift_by_run(scores: DataFrame) -> DataFrame:
+    """Per scoring day (UTC date of ``scored_at``): score rows, mean stored probability
+    in percent and the share of each tier, to compare a new scoring run with the last."""
+    n = F.count(F.lit(1))
+    agg = (scores.withColumn("run_date", C.utc_date("scored_at"))
+           .groupBy("run_date")
+           .agg(n.alias("score_rows"),
+                F.sum(C.probability_points("default_probability")).alias("_bp_sum"),
+                F.count("default_probability").alias("_bp_n"),
+                *[F.count_if(F.col("risk_tier") == t).alias(f"_{t}")
+                  for t in (C.TIER_LOW, C.TIER_MEDIUM, C.TIER_HIGH)]))
+    return agg.select(
+        "run_date", F.col("score_rows").cast("bigint"),
+        C.mean_points_pct("_bp_sum", "_bp_n").alias("avg_probability_pct"),
+        *[C.rate_pct(f"_{t}", "score_rows").alias(f"{t.lower()}_share_pct")
+          for t in (C.TIER_LOW, C.TIER_MEDIUM, C.TIER_HIGH)])

@@ -325,3 +325,17 @@ def stage_shapes(lines: DataFrame, loans: DataFrame, scores: DataFrame) -> DataF
             .unionByName(shape("valid_lines", valid, N_FIELDS))
             .unionByName(shape("loans", loans, len(schemas.LOAN_COLUMNS)))
             .unionByName(shape("risk_scores", scores, len(schemas.SCORE_COLUMNS))))
+
+
+def intake_channel(file_name: str | Column = "file_name") -> Column:
+    """The folder a file landed in (the path segment before its name); '' at top level."""
+    path = C.col(file_name)
+    folder = F.regexp_extract(path, r"([^/]*)/[^/]*$", 1)
+    return folder
+
+
+def reject_reasons_by_channel(lines: DataFrame) -> DataFrame:
+    """Invalid distinct lines per intake channel and reason, to trace bad producers."""
+    return (quarantine_bad_lines(lines)
+            .groupBy(intake_channel("file_name").alias("channel"), "reason")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("lines")))

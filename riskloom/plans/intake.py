@@ -49,3 +49,7 @@ def stage_shapes(spark: SparkSession, root: str) -> DataFrame:
     return intake.stage_shapes(T.applicant_lines(spark, root), T.loans(spark, root),
                                T.risk_scores(spark, root))
 
+
+
+def intake_reject_reasons_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    return intake.reject_reasons_by_channel(T.applicant_lines(spark, root))

@@ -122,6 +122,13 @@ UNION ALL SELECT 'loans', CAST(count(*) AS BIGINT), CAST(22 AS INTEGER) FROM loa
 UNION ALL SELECT 'risk_scores', CAST(count(*) AS BIGINT), CAST(4 AS INTEGER) FROM risk_scores
 """
 
+REJECT_REASONS_BY_CHANNEL = f"""
+WITH {_LINES}
+SELECT coalesce(regexp_extract(file_name, '([^/]*)/[^/]*$', 1), '') AS channel, reason,
+       CAST(count(*) AS BIGINT) AS lines
+FROM c WHERE reason IS NOT NULL GROUP BY 1, 2
+"""
+
 INTAKE_SQL = {
     "parse_applicant_lines": PARSED_APPLICANT_LINES,
     "quarantine_bad_lines": QUARANTINED_LINES,
@@ -132,4 +139,5 @@ INTAKE_SQL = {
     "unknown_code_counts": UNKNOWN_CODE_COUNTS,
     "file_intake_summary": FILE_INTAKE_SUMMARY,
     "stage_shapes": STAGE_SHAPES,
+    "intake_reject_reasons_by_channel": REJECT_REASONS_BY_CHANNEL,
 }

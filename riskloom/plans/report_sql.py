@@ -331,6 +331,22 @@ SELECT CAST(CASE WHEN r.default_probability = 1 THEN 9 ELSE floor(r.default_prob
 FROM {_PAIRS} WHERE r.default_probability IS NOT NULL GROUP BY 1
 """
 
+SCORE_DRIFT_BY_RUN = """
+WITH d AS (SELECT CAST(timezone('UTC', scored_at) AS DATE) AS run_date, count(*) AS n,
+                  sum(CAST(default_probability * 10000 AS BIGINT)) AS bp, count(default_probability) AS bn,
+                  count(*) FILTER (WHERE risk_tier = 'Low') AS lo,
+                  count(*) FILTER (WHERE risk_tier = 'Medium') AS me,
+                  count(*) FILTER (WHERE risk_tier = 'High') AS hi
+           FROM risk_scores GROUP BY 1)
+SELECT run_date, CAST(n AS BIGINT) AS score_rows,
+       CAST(CAST((2 * CAST(bp AS HUGEINT) + bn) // NULLIF(2 * bn, 0) AS DECIMAL(38,0)) * 0.01
+            AS DECIMAL(5,2)) AS avg_probability_pct,
+       CAST(CAST((20000 * lo + n) // (2 * n) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(5,2)) AS low_share_pct,
+       CAST(CAST((20000 * me + n) // (2 * n) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(5,2)) AS medium_share_pct,
+       CAST(CAST((20000 * hi + n) // (2 * n) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(5,2)) AS high_share_pct
+FROM d
+"""
+
 REPORT_SQL = {
     "portfolio_overview": PORTFOLIO_OVERVIEW,
     "risk_tier_summary": RISK_TIER_SUMMARY,
@@ -362,4 +378,5 @@ REPORT_SQL = {
     "auc_by_purpose": AUC_BY_PURPOSE,
     "stored_score_classification_report": STORED_SCORE_CLASSIFICATION_REPORT,
     "calibration_by_score_band": CALIBRATION_BY_SCORE_BAND,
+    "score_drift_by_run": SCORE_DRIFT_BY_RUN,
 }

@@ -151,3 +151,7 @@ def stored_score_classification_report(spark: SparkSession, root: str) -> DataFr
 
 def calibration_by_score_band(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.calibration_by_score_band(*_book(spark, root))
+
+
+def score_drift_by_run(spark: SparkSession, root: str) -> DataFrame:
+    return audits.score_drift_by_run(T.risk_scores(spark, root))
