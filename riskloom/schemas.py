@@ -93,7 +93,6 @@ APPLICANT_FIELDS = [
 
 FIELD_NAMES = [name for name, _ in APPLICANT_FIELDS]
 CODED_FIELDS = [name for name, kind in APPLICANT_FIELDS if kind == "code"]
-INTEGER_FIELDS = [name for name, kind in APPLICANT_FIELDS if kind == "int"]
 
 LOAN_COLUMNS = [f.name for f in LOANS.fields]
 SCORE_COLUMNS = [f.name for f in RISK_SCORES.fields]
