@@ -5,14 +5,19 @@ import os
 import pytest
 
 from oracle import compare, duckdb_rows
-from riskloom.plans import intake, intake_sql, report_sql, reports
+from riskloom.plans import (intake, intake_sql, modeling, modeling_sql, refresh, refresh_sql,
+                            report_sql, reports)
 
 ORDERED = {"tier_distribution", "score_calibration_check"}
-CASES = sorted({**report_sql.REPORT_SQL, **intake_sql.INTAKE_SQL}.items())
+CASES = sorted({**report_sql.REPORT_SQL, **intake_sql.INTAKE_SQL, **modeling_sql.MODELING_SQL,
+                **refresh_sql.REFRESH_SQL}.items())
 
 
 def _plan(name):
-    return getattr(reports, name, None) or getattr(intake, name)
+    for module in (reports, intake, modeling, refresh):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[n for n, _ in CASES])
@@ -23,11 +28,7 @@ def test_matches_sql_on_sf0001(spark, sf001, name, sql):
     assert compare(df.collect(), expected, ordered=name in ORDERED) == []
 
 
-ODD_CASES = [c for c in CASES if c[0] in {
-    "risk_tier_summary", "default_by_purpose", "portfolio_overview", "applicant_detail",
-    "latest_score_per_loan", "tier_migration", "duplicate_load_report", "score_coverage_audit",
-    "number_applicants", "decode_applicants", "file_intake_summary", "stored_score_auc",
-    "unknown_code_counts", "quarantine_bad_lines", "tier_consistency_audit", "ranked_segments"}]
+ODD_CASES = CASES
 
 
 @pytest.mark.parametrize("name,sql", ODD_CASES, ids=[n for n, _ in ODD_CASES])
