@@ -6,8 +6,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job assumes: UTC wall clock, adaptive execution with skew-join splitting.
+# Settings every job assumes: UTC wall clock, adaptive execution with skew-join
+# splitting, and streaming state kept in RocksDB (off-heap, spills to local disk,
+# checkpointed incrementally) rather than in executor heap.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
