@@ -15,14 +15,17 @@ from riskloom.sources.store import TableStore
 
 
 def label_encode_features(spark: SparkSession, root: str) -> DataFrame:
+    """0-based code-point rank of every value of the five categorical features."""
     return features.label_encode_features(T.loans(spark, root))
 
 
 def build_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Per loan: the eight numeric model features and the 0/1 default label."""
     return features.build_feature_matrix(T.loans(spark, root))
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
+    """Seeded, exact 80/20 split that keeps the default ratio (in_test per loan)."""
     return features.stratified_split(features.build_feature_matrix(T.loans(spark, root)))
 
 
@@ -50,26 +53,31 @@ def _release(fitted: models.FittedModels) -> None:
 
 
 def fit_logistic_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Coefficients of the L2-penalised logistic regression fitted on training rows."""
     data = models.prepare(T.loans(spark, root))
     model = models.fit_logistic(data.train, data.n_train)
     return spark.createDataFrame(models.coefficients(model), "term string, coefficient double")
 
 
 def fit_gradient_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
+    """Test-row probabilities and predictions of the boosted trees."""
     preds = fitted_models(spark, root).test_predictions[models.BOOSTING]
     return preds.select("loan_id", "probability",
                         F.col("prediction").cast("int").alias("prediction"))
 
 
 def holdout_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Test-row probabilities and predictions of both models."""
     return models.holdout_predictions(fitted_models(spark, root))
 
 
 def select_best_model(spark: SparkSession, root: str) -> DataFrame:
+    """Exact test AUC of both models and which one is kept (a tie keeps boosting)."""
     return models.model_comparison(fitted_models(spark, root))
 
 
 def holdout_classification_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Per model, the classification report on the test rows."""
     return models.holdout_reports(fitted_models(spark, root))
 
 
