@@ -10,6 +10,12 @@ then join the loan book one-to-one on ``loan_id`` and the weighted sums reproduc
 pair counts exactly. Only ``applicant_detail`` and its slices, which return the pairs
 themselves, join row by row (adaptive execution splits skewed join partitions).
 
+Shuffle count: views grouped by a loan column (purpose, employment, term, overview)
+shuffle the combined scores once, by ``loan_id``, which is also the join's
+partitioning. Views grouped by the score's tier combine per ``(loan_id, risk_tier)``
+and re-partition the combined rows by ``loan_id`` for the join -- one extra shuffle of
+already-combined rows, traded for never moving a hot loan's raw rows to one task.
+
 Percentages are rounded half away from zero from exact integer ratios
 (see :mod:`riskloom.functions.columns`).
 """
