@@ -27,6 +27,12 @@ LINEAGE = T.StructType([
 ])
 
 
+# Storage partitioning of the stored tables (table name -> partition columns). None by
+# default: folder-style partitioning stores an empty-string value as NULL, so only
+# columns that can never be empty belong here.
+PARTITIONING: dict[str, list[str]] = {}
+
+
 class TableStore:
     """Parquet tables under one root folder, addressed by name."""
 
@@ -51,7 +57,9 @@ class TableStore:
         if not self.exists(name):
             return empty_frame(self.spark, schema)
         try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
+            # Partition columns come back last; restore the declared column order.
+            return (self.spark.read.schema(schema).parquet(self.path(name))
+                    .select(*[F.col(c) for c in schema.fieldNames()]))
         except AnalysisException:
             return empty_frame(self.spark, schema)
 
@@ -74,9 +82,14 @@ class TableStore:
             return df.checkpoint(eager=True)
         return df
 
+    def _writer(self, name: str, df: DataFrame, mode: str):
+        writer = self._detach(df, name).write.mode(mode)
+        parts = PARTITIONING.get(name)
+        return writer.partitionBy(*parts) if parts else writer
+
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace the whole table with ``df``."""
-        self._detach(df, name).write.mode("overwrite").parquet(self.path(name))
+        self._writer(name, df, "overwrite").parquet(self.path(name))
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
         """Replace only the partitions of ``name`` that ``df`` has rows for."""
@@ -86,14 +99,14 @@ class TableStore:
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add the rows of ``df`` to the table, creating it when missing."""
-        self._detach(df, name).write.mode("append").parquet(self.path(name))
+        self._writer(name, df, "append").parquet(self.path(name))
 
     def truncate(self, name: str) -> None:
         """Empty a table, keeping its schema."""
         schema = schemas.TABLE_SCHEMAS.get(name)
         if schema is None:
             schema = self.read(name).schema
-        empty_frame(self.spark, schema).write.mode("overwrite").parquet(self.path(name))
+        self._writer(name, empty_frame(self.spark, schema), "overwrite").parquet(self.path(name))
 
     def row_counts(self, names: list[str]) -> DataFrame:
         """One row per table: ``table_name`` and its stored row count, read back."""
