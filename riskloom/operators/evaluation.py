@@ -104,12 +104,15 @@ def binned_auc(obs: DataFrame, score: str, label: str, weight: str | None = None
 
 def binned_roc_auc(loans: DataFrame, scores: DataFrame, max_thresholds: int = 1000) -> DataFrame:
     """Approximate AUC of stored scores from at most ``max_thresholds`` thresholds;
-    ``positives``/``negatives`` are exact."""
-    counts = score_observations(loans, scores)
-    obs = counts.select("default_probability", F.lit(1).alias("_y"), F.col("pos").alias("_w")
-                        ).unionByName(
-        counts.select("default_probability", F.lit(0).alias("_y"), F.col("neg").alias("_w")))
-    return binned_auc(obs, "default_probability", "_y", "_w", max_thresholds).select(
+    ``positives``/``negatives`` are exact.
+
+    The thresholds are quantiles of the observations themselves (every loan-score
+    pair), so each bin holds about 1/``max_thresholds`` of them however the scores
+    cluster."""
+    l = loans.select("loan_id", C.default_flag("loan_status").alias("_y"))
+    s = scores.where(F.col("default_probability").isNotNull()).select("loan_id", "default_probability")
+    obs = l.join(s, "loan_id", "inner")
+    return binned_auc(obs, "default_probability", "_y", None, max_thresholds).select(
         "auc", "positives", "negatives")
 
 

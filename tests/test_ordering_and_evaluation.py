@@ -110,3 +110,16 @@ def test_kpis_count_pairs_and_ignore_unmatched(spark):
     empty = kpis.portfolio_overview(loans, scores.where(F.lit(False))).first()
     assert empty.total_loans == 0 and empty.total_exposure is None and empty.total_defaults is None
     assert kpis.risk_tier_summary(loans, scores.where(F.lit(False))).count() == 0
+
+
+def test_binned_auc_with_concentrated_scores(spark):
+    # Made-up scores: most observations share a handful of nearby values.
+    rng = random.Random(29)
+    obs = [(round(0.3 + rng.choice([0, 1, 2, 3, 4, 5]) * 0.0001, 4), int(rng.random() < 0.3))
+           for _ in range(3000)]
+    obs += [(round(rng.random(), 4), int(rng.random() < 0.5)) for _ in range(300)]
+    loans, scores = _book(spark, obs)
+    exact = evaluation.stored_score_auc(loans, scores).first()
+    binned = evaluation.binned_roc_auc(loans, scores).first()
+    assert abs(binned.auc - exact.auc) <= 0.005
+    assert (binned.positives, binned.negatives) == (exact.positives, exact.negatives)
