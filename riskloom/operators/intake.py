@@ -165,10 +165,11 @@ def decode_applicants(lines: DataFrame, code_book: DataFrame) -> DataFrame:
             .drop("default_label"))
 
 
-def number_applicants(parsed: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def number_applicants(parsed: DataFrame, num_partitions: int | None = None,
+                      cached: list | None = None) -> DataFrame:
     """Add ``member_id``: 1..n over valid lines by file_name (code point), then line_no."""
     return dense_positions(parsed, LINE_KEY, position="member_id",
-                           num_partitions=num_partitions)
+                           num_partitions=num_partitions, cached=cached)
 
 
 def to_loans(decoded: DataFrame, id_offset: Column | int = 0,
@@ -215,7 +216,8 @@ def to_loans(decoded: DataFrame, id_offset: Column | int = 0,
 
 
 def applicants_to_loans(lines: DataFrame, code_book: DataFrame,
-                        num_partitions: int | None = None, checked: bool = False) -> DataFrame:
+                        num_partitions: int | None = None, checked: bool = False,
+                        cached: list | None = None) -> DataFrame:
     """Valid distinct lines, decoded, numbered 1..n and mapped to loan-book rows
     (plus ``source_file``/``source_line`` lineage). With ``checked`` the input is
     already the output of :func:`checked_lines`."""
@@ -224,7 +226,7 @@ def applicants_to_loans(lines: DataFrame, code_book: DataFrame,
     else:
         parsed = parse_applicant_lines(lines)
     decoded = decode_codes(parsed, code_book)
-    numbered = number_applicants(decoded, num_partitions)
+    numbered = number_applicants(decoded, num_partitions, cached)
     return to_loans(numbered)
 
 

@@ -25,9 +25,13 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33
 
 
 def dense_positions(df: DataFrame, order_by: list[str], partition_by: list[str] | None = None,
-                    position: str = "position", num_partitions: int | None = None) -> DataFrame:
+                    position: str = "position", num_partitions: int | None = None,
+                    cached: list | None = None) -> DataFrame:
     """Add ``position``: 1-based rank of each row by ``order_by`` within ``partition_by``.
 
+    The persisted intermediate is appended to ``cached`` when given, so a job can
+    ``unpersist`` it once it has written the result.
+
     The ordering key must be unique within each ``partition_by`` group (ties get
     distinct but arbitrary positions otherwise).
     """
@@ -41,6 +45,8 @@ def dense_positions(df: DataFrame, order_by: list[str], partition_by: list[str]
               .withColumn("_rid", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright("_rid", _ROW_BITS)))
     tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    if cached is not None:
+        cached.append(tagged)
 
     group = ["_part"] + partition_by
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

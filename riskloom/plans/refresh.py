@@ -29,13 +29,15 @@ def load_applicants(lines: DataFrame, code_book: DataFrame, store: TableStore) -
     """Full load: quarantine invalid lines, empty ``risk_scores``, overwrite ``loans``
     with the decoded, numbered valid lines, then verify the stored book."""
     checked = intake.checked_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = [checked]
     try:
         store.overwrite("quarantine", checked.where(F.col("reason").isNotNull()))
-        rows = intake.applicants_to_loans(checked, code_book, checked=True)
+        rows = intake.applicants_to_loans(checked, code_book, checked=True, cached=cached)
         store.truncate("risk_scores")
         store.overwrite("loans", rows)
     finally:
-        checked.unpersist()
+        for frame in cached:
+            frame.unpersist()
     check = audits.verify_loans_load(store.read("loans")).first()
     return {"verification": check}
 
@@ -82,9 +84,14 @@ def append_applicants(lines: DataFrame, code_book: DataFrame, store: TableStore)
             .select(F.col("source_file").alias("file_name"), F.col("source_line").alias("line_no")))
     fresh = parsed.join(seen, intake.LINE_KEY, "left_anti")
     decoded = intake.decode_codes(fresh, code_book)
-    numbered = dense_positions(decoded, intake.LINE_KEY, position="member_id")
+    cached: list = []
+    numbered = dense_positions(decoded, intake.LINE_KEY, position="member_id", cached=cached)
     rows = intake.to_loans(numbered, id_offset=int(bounds["m"]), loan_id_offset=int(bounds["l"]))
-    store.append("loans", rows)
+    try:
+        store.append("loans", rows)
+    finally:
+        for frame in cached:
+            frame.unpersist()
     return loans_frame(store.read("loans").where(F.col("member_id") > F.lit(int(bounds["m"]))))
 
 

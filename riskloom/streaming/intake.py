@@ -78,15 +78,17 @@ def ingest_batch(batch: DataFrame, batch_id: int, code_book: DataFrame, store: T
     earlier = store.read(STREAM_STATS, STATS_SCHEMA).where(F.col(BATCH) < F.lit(batch_id))
     offset = int(earlier.agg(F.coalesce(F.max("max_member_id"), F.lit(0))).first()[0])
     valid = lines.where(F.col("reason").isNull())
+    cached = [lines]
     numbered = dense_positions(intake.decode_codes(intake.parse_valid(valid), code_book),
-                               intake.LINE_KEY, position="member_id")
+                               intake.LINE_KEY, position="member_id", cached=cached)
     rows = intake.to_loans(numbered, id_offset=offset)
     write_batch_partition(rows.select(F.col("source_file").alias("file_name"),
                                       F.col("source_line").alias("line_no"), *schemas.LOAN_COLUMNS),
                           store.path(STREAM_LOANS), batch_id)
     top = valid.agg((F.count(F.lit(1)) + F.lit(offset)).cast("bigint").alias("max_member_id"))
     write_batch_partition(top, store.path(STREAM_STATS), batch_id)
-    lines.unpersist()
+    for frame in cached:
+        frame.unpersist()
 
 
 def start_ingest(spark: SparkSession, landing_dir: str, code_book: DataFrame, store: TableStore,
