@@ -51,6 +51,12 @@ class SplitData:
     train: DataFrame
     test: DataFrame
     n_train: int
+    persisted: list
+
+    def release(self) -> None:
+        """Unpersist every frame this split cached."""
+        for frame in self.persisted:
+            frame.unpersist()
 
 
 def prepare(loans: DataFrame, seed: str = "42", test_fraction: float = 0.2) -> SplitData:
@@ -66,7 +72,7 @@ def prepare(loans: DataFrame, seed: str = "42", test_fraction: float = 0.2) -> S
     parts = max(2, min(train.rdd.getNumPartitions(), -(-n_train // ROWS_PER_TRAIN_PARTITION)))
     train = train.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
     test = data.where(F.col("in_test"))
-    return SplitData(train, test, n_train)
+    return SplitData(train, test, n_train, [data, train])
 
 
 def fit_logistic(train: DataFrame, n_train: int, c: float = LOGISTIC_C,
@@ -128,6 +134,7 @@ def fit_both(loans: DataFrame, trees: int = GBT_TREES) -> FittedModels:
     aucs = {}
     for name, m in models.items():
         p = predict(m, data.test).persist(StorageLevel.MEMORY_AND_DISK)
+        data.persisted.append(p)
         preds[name] = p
         aucs[name] = evaluation.model_auc(p, label=LABEL, score="probability")
     return FittedModels(data, models, preds, aucs)

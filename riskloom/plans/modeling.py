@@ -47,15 +47,16 @@ def fitted_models(spark: SparkSession, root: str) -> models.FittedModels:
 
 
 def _release(fitted: models.FittedModels) -> None:
-    for p in fitted.test_predictions.values():
-        p.unpersist()
-    fitted.data.train.unpersist()
+    fitted.data.release()
 
 
 def fit_logistic_regression(spark: SparkSession, root: str) -> DataFrame:
     """Coefficients of the L2-penalised logistic regression fitted on training rows."""
     data = models.prepare(T.loans(spark, root))
-    model = models.fit_logistic(data.train, data.n_train)
+    try:
+        model = models.fit_logistic(data.train, data.n_train)
+    finally:
+        data.release()
     return spark.createDataFrame(models.coefficients(model), "term string, coefficient double")
 
 

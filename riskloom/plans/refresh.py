@@ -153,5 +153,6 @@ def end_to_end_refresh(spark: SparkSession, root: str, store_root: str | None =
 
     store = TableStore(spark, store_root or run_folder(spark, "nightly"))
     load_applicants(tables.applicant_lines(spark, root), tables.code_book(spark, root), store)
-    run_scoring(store.read("loans"), store, trees=trees or models.GBT_TREES)
+    result = run_scoring(store.read("loans"), store, trees=trees or models.GBT_TREES)
+    result["fitted"].data.release()
     return kpis.view_row_counts(spark, store.read("loans"), store.read("risk_scores"))
