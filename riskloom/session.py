@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall clock, adaptive execution with skew-join
 # splitting, and streaming state kept in RocksDB (off-heap, spills to local disk,
@@ -35,8 +35,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and run-scoped tables.
 
     Uses the directory the cluster names in ``spark.checkpoint.dir`` (or one set on
-    the context). Only when none is set does it fall back to a folder under the SQL
-    warehouse directory, which is shared storage on a cluster, and register it.
+    the context). Only when none is set does it register a folder on the cluster's
+    default file system, which every executor can read.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -44,12 +44,18 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = warehouse.rstrip("/") + "/_riskloom_checkpoints"
+        path = sc._jvm.org.apache.hadoop.fs.Path("/tmp/riskloom-checkpoints")
+        configured = path.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(path).toString()
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, written to the shared checkpoint folder and cut off from their plan."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint root for one run."""
     root = checkpoint_root(spark)
