@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from riskloom.llm.sampling import balanced_sample, minimise
 
@@ -118,6 +119,6 @@ def profile(text: str) -> np.ndarray:
     return np.sqrt(counts / max(1.0, counts.sum())).astype(np.float32)
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def _profiles(texts: pd.Series) -> pd.Series:
     return pd.Series([profile(t).tobytes() for t in texts], dtype=object)

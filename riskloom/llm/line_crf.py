@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from riskloom.llm.sampling import balanced_sample, minimise
 
@@ -185,7 +186,7 @@ def marginals(pull: np.ndarray, lengths: np.ndarray, steps: np.ndarray, order: t
     return p, pairs
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def _features(texts: pd.Series) -> pd.Series:
     out = []
     for text in texts:

@@ -20,6 +20,7 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.session import checkpointed
 
@@ -175,7 +176,7 @@ def _later_copies(batches, before: dict[int, tuple]):
         yield batch.filter(pa.array(place != origin)).select(["doc_id", "digest", "first", "last"])
 
 
-@F.pandas_udf("text string, n_removed int")
+@F.pandas_udf(StructType().add("text", "string").add("n_removed", "integer"))
 def _without_lines(texts: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
     out = []
     for text, first, last in zip(texts, firsts, lasts):
