@@ -80,8 +80,7 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_field(docs: DataFrame, labels: DataFrame) -> line_crf.LineField:
     """The line field, learned from the labelled documents that are not held out."""
-    known = docs.select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id")
-    return line_crf.fit_line_field(known.where(~held_out()))
+    return line_crf.fit_line_field(docs, labels.where(~held_out()))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

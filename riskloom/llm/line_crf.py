@@ -48,14 +48,16 @@ class LineField:
     spread: np.ndarray
 
 
-def fit_line_field(rows: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LineField:
-    """Fit on about ``sample_rows`` rows of ``rows(doc_id, text, quality)``, half of them good.
+def fit_line_field(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LineField:
+    """Fit on about ``sample_rows`` documents ``(doc_id, text)``, half of them good.
 
-    ``quality`` is 1 for good and 0 for bad; other values and nulls teach nothing. Only
-    line features, ``SAMPLE_LINES`` lines a document at most, reach the driver.
+    ``labels(doc_id, quality)`` has 1 for good and 0 for bad; other values and nulls teach
+    nothing. Only line features, ``SAMPLE_LINES`` lines a document at most, reach the driver.
     """
-    known = rows.select("doc_id", "text", "quality").where("quality in (0, 1)")
-    sample = balanced_sample(known, "quality", sample_rows).select("quality", _features("text").alias("f")).toPandas()
+    chosen = balanced_sample(labels.select("doc_id", "quality").where("quality in (0, 1)"), "quality", sample_rows)
+    # The chosen labels are as few as the sample, so the texts stay where they are.
+    known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sample = known.select("quality", _features("text").alias("f")).toPandas()
     x = [np.frombuffer(f, np.float32).reshape(-1, 3 * _OWN) for f in sample.f]
     if not x:
         return LineField(np.zeros(3 * _OWN + 1), np.zeros((2, 2)), np.zeros(3 * _OWN), np.ones(3 * _OWN))

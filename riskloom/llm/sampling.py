@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 def balanced_sample(rows: DataFrame, label: str, size: int, seed: int = 0) -> DataFrame:
     """About ``size`` rows of ``rows`` with equal shares for the values of ``label``.
 
-    Rows are chosen by a hash of ``doc_id``, so a rerun chooses the same ones. A value
-    with fewer rows than its share gives them all. Null labels are left out.
+    ``label`` names classes, so it has few values; null is none of them. Rows are chosen by
+    a hash of ``doc_id``, so a rerun chooses the same ones. A class with fewer rows than
+    its share gives them all.
     """
-    rows = rows.where(F.col(label).isNotNull())
-    counts = rows.groupBy(F.col(label).alias("_label")).agg(F.count(F.lit(1)).alias("_rows"))
-    values = max(1, counts.count())
+    counts = [r for r in rows.groupBy(label).agg(F.count(F.lit(1)).alias("rows")).collect() if r[0] is not None]
     chance = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return (rows.join(counts, F.col(label) == F.col("_label"))
-            .where(chance * F.col("_rows") < size / values).drop("_label", "_rows"))
+    share = F.lit(0.0)
+    for value, n in counts:
+        share = F.when(F.col(label) == value, size / len(counts) / n).otherwise(share)
+    return rows.where(chance < share)
 
 
 def minimise(gradient, start: np.ndarray, steps: int, rate: float) -> np.ndarray:

@@ -68,10 +68,10 @@ def test_odd_texts_have_a_quality(spark):
                                   "doc_id long, text string, quality int, score string")
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "\n\n\n"), (4, good * 20_000), (5, "$$ %% " * 9), (None, good)],
                                 "doc_id long, text string")
-    for field in (line_crf.fit_line_field(known), line_crf.fit_line_field(known.limit(0))):
+    for field in (line_crf.fit_line_field(known, known), line_crf.fit_line_field(known, known.limit(0))):
         got = {r.doc_id: r for r in line_crf.score_quality(odd, field).collect()}
         assert len(got) == 6 and all(0 <= r.score <= 1 for r in got.values())
-    field = line_crf.fit_line_field(known)
+    field = line_crf.fit_line_field(known, known)
     got = {r.doc_id: r.predicted for r in line_crf.score_quality(odd, field).collect()}
     assert got[4] == got[None] == 1 and got[5] == 0
     assert line_crf.score_quality(odd.limit(0), field).collect() == []
