@@ -14,7 +14,6 @@ ML's exact evaluator is used, which sorts and sweeps the curve in a distributed
 from __future__ import annotations
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,43 +76,41 @@ def auc_by_purpose(loans: DataFrame, scores: DataFrame) -> DataFrame:
     return out.select("purpose", "positives", "negatives", "auc")
 
 
-def binned_auc(obs: DataFrame, score: str, label: str, weight: str | None = None,
-               max_thresholds: int = 1000, relative_error: float = 1e-4) -> DataFrame:
-    """AUC from at most ``max_thresholds`` score thresholds (for very large books).
-
-    Thresholds are approximate quantiles of the scores (one mergeable-sketch pass),
-    so every bin holds about 1/``max_thresholds`` of the observations and pairs that
-    share a bin -- the only approximation -- are a small fraction of all pairs. The
-    threshold list is bounded by ``max_thresholds``; bins are assigned with a
-    binary search (``Bucketizer``) and combined map-side.
-    """
-    w = F.col(weight) if weight else F.lit(1)
-    probs = [i / max_thresholds for i in range(1, max_thresholds)]
-    data = obs.select(F.col(score).cast("double").alias("_s"), F.col(label).alias("_y"),
-                      w.alias("_w"))
-    qs = data.agg(F.percentile_approx("_s", probs, int(1 / relative_error)).alias("q")).first()["q"]
-    splits = sorted({float(x) for x in (qs or []) if x is not None})
-    splits = [float("-inf")] + splits + [float("inf")]
-    binned = Bucketizer(splits=splits, inputCol="_s", outputCol="_bin",
-                        handleInvalid="keep").transform(data)
-    counts = (binned.groupBy("_bin")
-              .agg(F.sum(F.col("_w") * F.col("_y")).alias("pos"),
-                   F.sum(F.col("_w") * (F.lit(1) - F.col("_y"))).alias("neg")))
-    return auc_from_counts(counts, score="_bin")
-
-
 def binned_roc_auc(loans: DataFrame, scores: DataFrame, max_thresholds: int = 1000) -> DataFrame:
     """Approximate AUC of stored scores from at most ``max_thresholds`` thresholds;
     ``positives``/``negatives`` are exact.
 
-    The thresholds are quantiles of the observations themselves (every loan-score
-    pair), so each bin holds about 1/``max_thresholds`` of them however the scores
-    cluster."""
-    l = loans.select("loan_id", C.default_flag("loan_status").alias("_y"))
-    s = scores.where(F.col("default_probability").isNotNull()).select("loan_id", "default_probability")
-    obs = l.join(s, "loan_id", "inner")
-    return binned_auc(obs, "default_probability", "_y", None, max_thresholds).select(
-        "auc", "positives", "negatives")
+    Each bin takes neighbouring scores with about 1/``max_thresholds`` of the observations
+    (one score with more is a bin alone), so pairs that share a bin, the only
+    approximation, are a small fraction of all."""
+    counts = score_observations(loans, scores).withColumn("n", F.col("pos") + F.col("neg"))
+    upward = Window.orderBy("default_probability").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy(F.lit(0)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    share = F.coalesce(F.sum("n").over(upward), F.lit(0)) / F.sum("n").over(everything)
+    bins = (counts.withColumn("bin", F.floor(share * max_thresholds))
+            .groupBy("bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")))
+    return auc_from_counts(bins, score="bin").select("auc", "positives", "negatives")
+
+
+def misclassification_cost_by_cut(loans: DataFrame, scores: DataFrame, missed_cost: int = 5) -> DataFrame:
+    """Cost of classing loans as bad above each probability cut, a missed default costing
+    ``missed_cost`` false alarms. Cuts are 0 and every stored probability; all cuts with
+    the least cost are marked. No observations give no rows."""
+    zero = F.struct(F.lit(0).cast("decimal(5,4)").alias("cut"), F.lit(0).alias("pos"), F.lit(0).alias("neg"))
+    own = F.struct(F.col("default_probability").alias("cut"), "pos", "neg")
+    counts = (score_observations(loans, scores).select(F.explode(F.array(own, zero)).alias("c"))
+              .groupBy("c.cut").agg(F.sum("c.pos").alias("pos"), F.sum("c.neg").alias("neg")))
+    # Stored probabilities have four places, so these windows see a table of fixed size.
+    upward = Window.orderBy("cut").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everything = Window.orderBy(F.lit(0)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    missed = F.sum("pos").over(upward)
+    alarms = F.sum("neg").over(everything) - F.sum("neg").over(upward)
+    costs = (counts.withColumn("missed_defaults", missed).withColumn("false_alarms", alarms)
+             .withColumn("total_cost", F.col("missed_defaults") * missed_cost + F.col("false_alarms"))
+             .withColumn("n", F.sum(F.col("pos") + F.col("neg")).over(everything)))
+    return costs.select(
+        "cut", "missed_defaults", "false_alarms", "total_cost", (F.col("total_cost") / F.col("n")).alias("cost_per_loan"),
+        (F.col("total_cost") == F.min("total_cost").over(everything)).alias("is_cheapest"))
 
 
 def model_auc(predictions: DataFrame, label: str = "label", score: str = "probability") -> float:
@@ -140,10 +137,10 @@ def classification_report(obs: DataFrame, actual: str = "actual", predicted: str
     w = F.col(weight) if weight else F.lit(1)
     a, p = F.col(actual), F.col(predicted)
     cells = obs.agg(
-        F.sum(F.when((a == 1) & (p == 1), w).otherwise(0)).cast("bigint").alias("tp"),
-        F.sum(F.when((a == 0) & (p == 1), w).otherwise(0)).cast("bigint").alias("fp"),
-        F.sum(F.when((a == 1) & (p == 0), w).otherwise(0)).cast("bigint").alias("fn"),
-        F.sum(F.when((a == 0) & (p == 0), w).otherwise(0)).cast("bigint").alias("tn"))
+        F.coalesce(F.sum(F.when((a == 1) & (p == 1), w).otherwise(0)), F.lit(0)).cast("bigint").alias("tp"),
+        F.coalesce(F.sum(F.when((a == 0) & (p == 1), w).otherwise(0)), F.lit(0)).cast("bigint").alias("fp"),
+        F.coalesce(F.sum(F.when((a == 1) & (p == 0), w).otherwise(0)), F.lit(0)).cast("bigint").alias("fn"),
+        F.coalesce(F.sum(F.when((a == 0) & (p == 0), w).otherwise(0)), F.lit(0)).cast("bigint").alias("tn"))
 
     def ratio(x, y):
         return F.when(y > 0, x.cast("double") / y.cast("double")).otherwise(F.lit(0.0))

@@ -149,6 +149,14 @@ def exposure_by_term(loans: DataFrame, scores: DataFrame) -> DataFrame:
                     F.col("total_defaults").cast("bigint"), _rate(), _prob_pct())
 
 
+def exposure_by_checking_status(loans: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per checking-account status (NULL its own group): loans, exposure, defaults, default
+    rate and mean probability."""
+    s = _summary(loans, scores, "grade", from_scores=False)
+    return s.select(F.col("grade").alias("checking_status"), F.col("total_loans").cast("bigint"), _exposure(),
+                    F.col("total_defaults").cast("bigint"), _rate(), _prob_pct())
+
+
 def applicant_detail(loans: DataFrame, scores: DataFrame) -> DataFrame:
     """One row per loan-score pair with applicant attributes, flag, probability, tier."""
     l = loans.select(

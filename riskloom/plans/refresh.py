@@ -4,8 +4,8 @@ Refresh rules of the loan book:
 
 * scores are emptied before loans are replaced, so no score outlives its loan;
 * loans are overwritten, never appended, by a full load;
-* a frame that reads the table it replaces is materialised first (the store
-  checkpoints it), so no plan overwrites a table it still scans;
+* a replaced table's rows stay until the new ones are complete, so a job may read the
+  table that it replaces;
 * numbering is deterministic (file, then line order), so a rerun after a stop
   rebuilds the same tables, and appends skip lines already in the book.
 """
@@ -79,10 +79,8 @@ def append_applicants(lines: DataFrame, code_book: DataFrame, store: TableStore)
     existing = store.read_loans_with_lineage()
     bounds = existing.agg(F.coalesce(F.max("member_id"), F.lit(0)).alias("m"),
                           F.coalesce(F.max("loan_id"), F.lit(0)).alias("l")).first()
-    parsed = intake.parse_applicant_lines(lines)
-    seen = (existing.where(F.col("source_file").isNotNull())
-            .select(F.col("source_file").alias("file_name"), F.col("source_line").alias("line_no")))
-    fresh = parsed.join(seen, intake.LINE_KEY, "left_anti")
+    seen = existing.select(F.col("source_file").alias("file_name"), F.col("source_line").alias("line_no"))
+    fresh = _not_in(intake.parse_applicant_lines(lines), seen, lines)
     decoded = intake.decode_codes(fresh, code_book)
     cached: list = []
     numbered = dense_positions(decoded, intake.LINE_KEY, position="member_id", cached=cached)
@@ -95,6 +93,23 @@ def append_applicants(lines: DataFrame, code_book: DataFrame, store: TableStore)
     return loans_frame(store.read("loans").where(F.col("member_id") > F.lit(int(bounds["m"]))))
 
 
+def append_quarantine(lines: DataFrame, store: TableStore) -> None:
+    """Add the invalid lines among ``lines`` to the quarantine, each once."""
+    store.append("quarantine", _not_in(intake.quarantine_bad_lines(lines), store.read("quarantine"), lines)
+                 .select(*schemas.QUARANTINE.fieldNames()))
+
+
+def _not_in(rows: DataFrame, held: DataFrame, lines: DataFrame) -> DataFrame:
+    """``rows`` whose file and line are not in ``held``.
+
+    Files between the first and the last name in ``lines`` are all that matter, so file
+    statistics let the scan of ``held`` skip the others.
+    """
+    first, last = lines.agg(F.min("file_name"), F.max("file_name")).first()
+    near = held.where(F.col("file_name").between(F.lit(first), F.lit(last))).select(*intake.LINE_KEY)
+    return rows.join(near, intake.LINE_KEY, "left_anti")
+
+
 CURRENT_SCORES = "current_scores"
 # Hash buckets of loan_id in the current-scores table; a merge rewrites only the
 # buckets its batch touches.

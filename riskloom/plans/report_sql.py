@@ -77,6 +77,25 @@ SELECT l.term, CAST(count(*) AS BIGINT) AS total_loans, {_EXPOSURE} AS total_exp
 FROM {_PAIRS} GROUP BY l.term
 """
 
+EXPOSURE_BY_CHECKING_STATUS = f"""
+SELECT l.grade AS checking_status, CAST(count(*) AS BIGINT) AS total_loans, {_EXPOSURE} AS total_exposure,
+       CAST({_DEFAULTS} AS BIGINT) AS total_defaults,
+       {_rate(_DEFAULTS, 'count(*)')} AS default_rate_pct, {_PROB_PCT} AS avg_default_prob_pct
+FROM {_PAIRS} GROUP BY l.grade
+"""
+
+MISCLASSIFICATION_COST_BY_CUT = f"""
+WITH o AS (SELECT r.default_probability AS p, {_DEFAULT} AS bad FROM {_PAIRS} WHERE r.default_probability IS NOT NULL),
+     k AS (SELECT p AS cut FROM o UNION SELECT CAST(0 AS DECIMAL(5,4)) FROM o),
+     c AS (SELECT cut, count(*) FILTER (WHERE bad = 1 AND p <= cut) AS missed,
+                  count(*) FILTER (WHERE bad = 0 AND p > cut) AS alarms, count(*) AS n
+           FROM k, (SELECT p, bad FROM o) GROUP BY cut)
+SELECT cut, missed AS missed_defaults, alarms AS false_alarms, 5 * missed + alarms AS total_cost,
+       (5 * missed + alarms) / n::DOUBLE AS cost_per_loan,
+       5 * missed + alarms = min(5 * missed + alarms) OVER () AS is_cheapest
+FROM c
+"""
+
 _DETAIL_COLUMNS = f"""
        l.loan_id, l.loan_amount, l.term, l.installment, l.grade AS checking_status,
        l.sub_grade AS credit_history, l.employment_length, l.home_ownership, l.purpose,
@@ -354,6 +373,8 @@ REPORT_SQL = {
     "default_by_employment": DEFAULT_BY_EMPLOYMENT,
     "applicant_detail": APPLICANT_DETAIL,
     "exposure_by_term": EXPOSURE_BY_TERM,
+    "exposure_by_checking_status": EXPOSURE_BY_CHECKING_STATUS,
+    "misclassification_cost_by_cut": MISCLASSIFICATION_COST_BY_CUT,
     "ranked_segments": RANKED_SEGMENTS,
     "top_risky_applicants": TOP_RISKY_APPLICANTS,
     "top_risky_per_purpose": TOP_RISKY_PER_PURPOSE,

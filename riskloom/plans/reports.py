@@ -48,6 +48,19 @@ def exposure_by_term(spark: SparkSession, root: str) -> DataFrame:
     return kpis.exposure_by_term(*_book(spark, root))
 
 
+def exposure_by_checking_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per checking-account status: loans, exposure, defaults, default rate and mean
+    probability; also registered as the view ``vw_exposure_by_checking_status``."""
+    view = kpis.exposure_by_checking_status(*_book(spark, root))
+    view.createOrReplaceTempView("vw_exposure_by_checking_status")
+    return view
+
+
+def misclassification_cost_by_cut(spark: SparkSession, root: str) -> DataFrame:
+    """What each probability cut would cost if a missed default costs five false alarms."""
+    return evaluation.misclassification_cost_by_cut(*_book(spark, root))
+
+
 def applicant_detail(spark: SparkSession, root: str) -> DataFrame:
     """One row per loan-score pair with applicant attributes, flag, probability and tier."""
     return kpis.applicant_detail(*_book(spark, root))

@@ -3,10 +3,13 @@
 ``loans``, ``risk_scores``, ``quarantine`` and the intake ledger live as one Parquet
 directory each under ``root``. Writes follow the refresh rules of the loan book:
 
-* a table is never overwritten by a plan that still reads it -- such a frame is first
-  materialised with a reliable ``checkpoint()`` in the cluster's checkpoint folder;
-* overwrites replace the whole table, appends add files, and every write is a single
-  Spark job whose output only becomes visible when the job commits.
+* an overwrite writes a new version of the table into a folder of its own, which counts
+  once Spark has marked it complete. The rows being replaced stay where they are, so a
+  frame may read the table that it replaces, cached or not, and a write that fails or is
+  stopped leaves the old rows in force;
+* appends add files to the current version.
+
+Superseded versions are not removed: frames may still read them.
 """
 
 from __future__ import annotations
@@ -14,10 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from riskloom import schemas
-from riskloom.session import checkpoint_root
 
 # Extra columns the store keeps on loans rows so that a repeated load of the same
 # landed line can be recognised; readers of the loan book never see them.
@@ -43,25 +44,39 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def exists(self, name: str) -> bool:
+    def _versions(self, name: str) -> dict[int, bool]:
+        """Version numbers of a table, and whether each was written completely."""
         jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
+        table = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = table.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(table):
+            return {}
+        folders = [f.getPath() for f in fs.listStatus(table) if f.isDirectory()]
+        return {int(f.getName()[1:]): fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS"))
+                for f in folders if f.getName()[1:].isdigit()}
+
+    def location(self, name: str) -> str | None:
+        """The folder with the current rows of a table; None for a missing table."""
+        complete = [v for v, done in self._versions(name).items() if done]
+        return f"{self.path(name)}/v{max(complete):08d}" if complete else None
+
+    def _next_location(self, name: str) -> str:
+        return f"{self.path(name)}/v{max(self._versions(name), default=0) + 1:08d}"
+
+    def exists(self, name: str) -> bool:
+        return self.location(name) is not None
 
     def read(self, name: str, schema: T.StructType | str | None = None) -> DataFrame:
         """Read a table with its declared schema; a missing table reads as empty."""
         schema = schema or schemas.TABLE_SCHEMAS[name]
         if isinstance(schema, str):
             schema = T.StructType.fromDDL(schema)
-        if not self.exists(name):
-            return empty_frame(self.spark, schema)
-        try:
-            # Partition columns come back last; restore the declared column order.
-            return (self.spark.read.schema(schema).parquet(self.path(name))
-                    .select(*[F.col(c) for c in schema.fieldNames()]))
-        except AnalysisException:
+        location = self.location(name)
+        if location is None:
             return empty_frame(self.spark, schema)
+        # Partition columns come back last; restore the declared column order.
+        return (self.spark.read.schema(schema).parquet(location)
+                .select(*[F.col(c) for c in schema.fieldNames()]))
 
     def read_loans_with_lineage(self) -> DataFrame:
         schema = T.StructType(schemas.LOANS.fields + LINEAGE.fields)
@@ -70,43 +85,31 @@ class TableStore:
     def count(self, name: str) -> int:
         return self.read(name).count()
 
-    def _detach(self, df: DataFrame, name: str) -> DataFrame:
-        """Materialise ``df`` if its plan scans the table about to be replaced."""
-        target = _plain_path(self.path(name)).rstrip("/") + "/"
-        try:
-            reads_target = any(_plain_path(f).startswith(target) for f in df.inputFiles())
-        except Exception:
-            reads_target = True
-        if reads_target:
-            checkpoint_root(self.spark)
-            return df.checkpoint(eager=True)
-        return df
-
-    def _writer(self, name: str, df: DataFrame, mode: str):
-        writer = self._detach(df, name).write.mode(mode)
-        parts = PARTITIONING.get(name)
-        return writer.partitionBy(*parts) if parts else writer
+    def _write(self, name: str, df: DataFrame, location: str, mode: str) -> None:
+        df.write.mode(mode).partitionBy(*PARTITIONING.get(name, [])).parquet(location)
 
     def overwrite(self, name: str, df: DataFrame) -> None:
-        """Replace the whole table with ``df``."""
-        self._writer(name, df, "overwrite").parquet(self.path(name))
+        """Replace the whole table with ``df``, which may read it."""
+        self._write(name, df, self._next_location(name), "errorifexists")
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
         """Replace only the partitions of ``name`` that ``df`` has rows for."""
-        (self._detach(df, name).repartition(*partition_by)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(self.path(name)))
+        writer, location = df.repartition(*partition_by).write.partitionBy(*partition_by), self.location(name)
+        if location is None:
+            writer.parquet(self._next_location(name))
+        else:
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(location)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add the rows of ``df`` to the table, creating it when missing."""
-        self._writer(name, df, "append").parquet(self.path(name))
+        self._write(name, df, self.location(name) or self._next_location(name), "append")
 
     def truncate(self, name: str) -> None:
         """Empty a table, keeping its schema."""
         schema = schemas.TABLE_SCHEMAS.get(name)
         if schema is None:
             schema = self.read(name).schema
-        self._writer(name, empty_frame(self.spark, schema), "overwrite").parquet(self.path(name))
+        self.overwrite(name, empty_frame(self.spark, schema))
 
     def row_counts(self, names: list[str]) -> DataFrame:
         """One row per table: ``table_name`` and its stored row count, read back."""
@@ -121,13 +124,6 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _plain_path(uri: str) -> str:
-    """The path part of a file URI (``file:/a``, ``file:///a`` and ``/a`` all give ``/a``)."""
-    from urllib.parse import urlparse
-
-    return urlparse(uri).path or uri
-
-
 def loans_frame(df: DataFrame) -> DataFrame:
     """The 22 loan-book columns of a frame, in stored order."""
     return df.select(*[F.col(c) for c in schemas.LOAN_COLUMNS])

@@ -1,49 +1,27 @@
 """Continuous intake of landed applicant files with Structured Streaming.
 
-Landed files are read as a file stream with the declared ``applicant_lines`` schema,
-in landing order. Repeated lines are removed by Spark's streaming de-duplication
-with a watermark on ``landed_at``: its state holds only the keys of the recent
-landing window and lives in the query checkpoint, so no micro-batch reads the loaded
-history back. Copies of a line are identical rows (same ``landed_at``), so a copy
-arriving after the watermark has passed is a late duplicate and is dropped too.
-
-Each de-duplicated micro-batch is written in ``foreachBatch`` to tables partitioned
-by ``batch_id`` with dynamic partition overwrite. Spark marks a batch done in the
-checkpoint only after the sink returns, and a replayed batch recomputes the same
-rows from the same state version and rewrites exactly its own partition -- so no
-line is lost and none is written twice.
+Landed files are read as a file stream with the declared ``applicant_lines`` schema.
+Each micro-batch appends its valid lines to the stored loan book and its invalid ones to
+the quarantine, leaving out lines that a table already holds. Only files named like those
+of the batch can hold them, so the look-up skips most of the table. That makes a batch
+safe to repeat after a stop, and no line is too late to count.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom import schemas
 from riskloom.functions import columns as C
 from riskloom.operators import intake
-from riskloom.operators.ordering import dense_positions
+from riskloom.plans import refresh
 from riskloom.sources.store import TableStore
 
 BATCH = "batch_id"
-STREAM_LOANS = "stream_loans"
-STREAM_QUARANTINE = "stream_quarantine"
-STREAM_STATS = "stream_stats"
-INTAKE_ROWS = "intake_rows"
-INTAKE_LINES = "intake_lines"
-
-# How far landing may run out of order before a line counts as late.
-DEFAULT_LANDING_DELAY = "2 days"
-
-STREAM_LOANS_SCHEMA = T.StructType(
-    [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
-    + schemas.LOANS.fields + [T.StructField(BATCH, T.LongType())])
-QUARANTINE_SCHEMA = T.StructType(schemas.QUARANTINE.fields + [T.StructField(BATCH, T.LongType())])
-STATS_SCHEMA = T.StructType([T.StructField("max_member_id", T.LongType()),
-                             T.StructField(BATCH, T.LongType())])
+INTAKE_COUNTS = "intake_counts"
+INTAKE_LEDGER = "intake_ledger"
 
 
 def landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -53,110 +31,73 @@ def landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
             .parquet(landing_dir))
 
 
-def first_landings(stream: DataFrame, delay: str = DEFAULT_LANDING_DELAY) -> DataFrame:
-    """One row per ``(file_name, line_no)``: later copies are dropped by watermarked
-    streaming de-duplication (state bounded by the landing window)."""
-    return (stream.withWatermark("landed_at", delay)
-            .dropDuplicatesWithinWatermark(intake.LINE_KEY))
-
-
-def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace exactly this batch's partition of a table partitioned by ``batch_id``."""
-    (df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH).parquet(path))
-
-
-def ingest_batch(batch: DataFrame, batch_id: int, code_book: DataFrame, store: TableStore) -> None:
-    """Validate, decode, number and store one de-duplicated micro-batch."""
-    lines = (batch.select(*intake.LINE_KEY, "line")
-             .withColumn("reason", intake.invalid_reason("line"))
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    write_batch_partition(lines.where(F.col("reason").isNotNull()),
-                          store.path(STREAM_QUARANTINE), batch_id)
-
-    earlier = store.read(STREAM_STATS, STATS_SCHEMA).where(F.col(BATCH) < F.lit(batch_id))
-    offset = int(earlier.agg(F.coalesce(F.max("max_member_id"), F.lit(0))).first()[0])
-    valid = lines.where(F.col("reason").isNull())
-    cached = [lines]
-    numbered = dense_positions(intake.decode_codes(intake.parse_valid(valid), code_book),
-                               intake.LINE_KEY, position="member_id", cached=cached)
-    rows = intake.to_loans(numbered, id_offset=offset)
-    write_batch_partition(rows.select(F.col("source_file").alias("file_name"),
-                                      F.col("source_line").alias("line_no"), *schemas.LOAN_COLUMNS),
-                          store.path(STREAM_LOANS), batch_id)
-    top = valid.agg((F.count(F.lit(1)) + F.lit(offset)).cast("bigint").alias("max_member_id"))
-    write_batch_partition(top, store.path(STREAM_STATS), batch_id)
-    for frame in cached:
-        frame.unpersist()
-
-
 def start_ingest(spark: SparkSession, landing_dir: str, code_book: DataFrame, store: TableStore,
-                 checkpoint: str, available_now: bool = True, max_files_per_trigger: int = 1,
-                 delay: str = DEFAULT_LANDING_DELAY) -> StreamingQuery:
-    """Start the continuous ingest; progress and de-duplication state are kept in
+                 checkpoint: str, available_now: bool = True, max_files_per_trigger: int = 1) -> StreamingQuery:
+    """Start the continuous ingest into ``loans`` and ``quarantine``; progress is kept in
     ``checkpoint``."""
-    book = code_book.cache()
-    lines = first_landings(landed_lines(spark, landing_dir, max_files_per_trigger), delay)
-    writer = (lines.writeStream
-              .foreachBatch(lambda df, bid: ingest_batch(df, bid, book, store))
-              .option("checkpointLocation", checkpoint))
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        refresh.append_applicants(batch, code_book, store)
+        refresh.append_quarantine(batch, store)
+
+    writer = (landed_lines(spark, landing_dir, max_files_per_trigger).writeStream
+              .foreachBatch(ingest).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def stream_loans(store: TableStore) -> DataFrame:
-    """The loans the stream has stored, with their source file and line."""
-    return store.read(STREAM_LOANS, STREAM_LOANS_SCHEMA).drop(BATCH)
+def landed_loans(store: TableStore) -> DataFrame:
+    """The stored loans that came from landed files, with their source file and line."""
+    return (store.read_loans_with_lineage().where("source_file is not null")
+            .select(F.col("source_file").alias("file_name"), F.col("source_line").alias("line_no"),
+                    *schemas.LOAN_COLUMNS))
 
 
 # ---------------------------------------------------------------------------
 # Running intake counts per business date
 # ---------------------------------------------------------------------------
 
-ROWS_SCHEMA = "business_date date, rows bigint"
-LINES_SCHEMA = "business_date date, distinct_lines bigint, valid_lines bigint, defaulted_lines bigint"
-
+COUNTS = ["rows", "distinct_lines", "valid_lines", "defaulted_lines"]
+COUNTS_SCHEMA = f"business_date date, {', '.join(f'{c} bigint' for c in COUNTS)}, {BATCH} bigint"
+LEDGER_SCHEMA = f"file_name string, line_no bigint, landed_on date, {BATCH} bigint"
 
-def _publish(store: TableStore, name: str):
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(store.path(name))
-    return write
 
+def count_batch(batch: DataFrame, batch_id: int, store: TableStore) -> None:
+    """Store what one micro-batch adds to the counts of each business date.
 
-def start_intake_counts(spark: SparkSession, landing_dir: str, store: TableStore, checkpoint: str,
-                        available_now: bool = True, max_files_per_trigger: int = 1,
-                        delay: str = DEFAULT_LANDING_DELAY) -> list[StreamingQuery]:
-    """Two stateful aggregations per business date, each with its own checkpoint:
-    every landed row, and the first landing of each line (valid and defaulted)."""
-    def source():
-        return landed_lines(spark, landing_dir, max_files_per_trigger)
-
-    rows = (source().withColumn("business_date", C.business_date("file_name"))
-            .groupBy("business_date").agg(F.count(F.lit(1)).cast("bigint").alias("rows")))
+    A line counts when it lands first. All copies of a line carry the same landing time,
+    so earlier ones are in the ledger under the landing dates of this batch. Both tables
+    keep a partition per batch, which a repeated batch replaces.
+    """
+    lines = batch.withColumn("landed_on", F.to_date("landed_at"))
+    dates = [r[0] for r in lines.select("landed_on").distinct().collect()]
+    seen = (store.read(INTAKE_LEDGER, LEDGER_SCHEMA)
+            .where(F.col("landed_on").isin(dates) & (F.col(BATCH) < batch_id)).select(*intake.LINE_KEY))
+    first = lines.dropDuplicates(intake.LINE_KEY).join(seen, intake.LINE_KEY, "left_anti")
     valid = intake.is_valid_line("line")
     defaulted = valid & (F.substring_index(F.col("line"), " ", -1).try_cast("int") == F.lit(2))
-    lines = (first_landings(source(), delay)
-             .withColumn("business_date", C.business_date("file_name"))
-             .groupBy("business_date")
-             .agg(F.count(F.lit(1)).cast("bigint").alias("distinct_lines"),
-                  F.count_if(valid).cast("bigint").alias("valid_lines"),
-                  F.count_if(defaulted).cast("bigint").alias("defaulted_lines")))
-    queries = []
-    for name, agg in ((INTAKE_ROWS, rows), (INTAKE_LINES, lines)):
-        writer = (agg.writeStream.outputMode("complete").foreachBatch(_publish(store, name))
-                  .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}"))
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        queries.append(writer.start())
-    return queries
+    one = lambda *flags: [F.coalesce(F.lit(f) if isinstance(f, bool) else f, F.lit(False)).cast("long").alias(c)
+                          for c, f in zip(COUNTS, flags)]
+    day = C.business_date("file_name").alias("business_date")
+    counts = (lines.select(day, *one(True, False, False, False))
+              .unionByName(first.select(day, *one(False, True, valid, defaulted)))
+              .groupBy("business_date").agg(*[F.sum(c).alias(c) for c in COUNTS]))
+    number = F.lit(batch_id).cast("bigint")
+    store.overwrite_partitions(INTAKE_COUNTS, counts.withColumn(BATCH, number), [BATCH])
+    store.overwrite_partitions(INTAKE_LEDGER, first.select(*intake.LINE_KEY, "landed_on", number.alias(BATCH)),
+                               ["landed_on", BATCH])
+
+
+def start_intake_counts(spark: SparkSession, landing_dir: str, store: TableStore, checkpoint: str,
+                        available_now: bool = True, max_files_per_trigger: int = 1) -> StreamingQuery:
+    """Keep the intake counts per business date current; progress is kept in ``checkpoint``."""
+    writer = (landed_lines(spark, landing_dir, max_files_per_trigger).writeStream
+              .foreachBatch(lambda batch, batch_id: count_batch(batch, batch_id, store))
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
 def intake_counts(store: TableStore) -> DataFrame:
     """Current totals per business date (NULL date its own group)."""
-    rows = store.read(INTAKE_ROWS, ROWS_SCHEMA)
-    lines = store.read(INTAKE_LINES, LINES_SCHEMA)
-    both = rows.join(lines, rows["business_date"].eqNullSafe(lines["business_date"]), "full_outer")
-    return both.select(
-        F.coalesce(rows["business_date"], lines["business_date"]).alias("business_date"),
-        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c.split(".")[-1]) for c in (
-            "rows", "distinct_lines", "valid_lines", "defaulted_lines")])
+    return (store.read(INTAKE_COUNTS, COUNTS_SCHEMA).groupBy("business_date")
+            .agg(*[F.sum(c).alias(c) for c in COUNTS]))

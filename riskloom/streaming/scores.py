@@ -6,7 +6,8 @@
   rewrites the small summary table, so a restart resumes from the saved state without
   losing or recounting score rows.
 * New loans are scored with the model the last scoring run kept and its category
-  encoding; each micro-batch's scores replace exactly their own batch partition.
+  encoding. Their scores join ``risk_scores``; a loan that has one there is left out, so
+  a repeated micro-batch adds nothing.
 """
 
 from __future__ import annotations
@@ -22,10 +23,8 @@ from riskloom import schemas
 from riskloom.functions import columns as C
 from riskloom.operators import models
 from riskloom.sources.store import TableStore
-from riskloom.streaming.intake import BATCH, write_batch_partition
 
 TIER_STATE = "stream_tier_state"
-STREAM_SCORES = "stream_scores"
 
 
 def score_rows(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -49,7 +48,7 @@ def start_tier_summary(spark: SparkSession, landing_dir: str, loans: DataFrame,
         F.count("default_probability").alias("_bp_n"))
 
     def publish(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(store.path(TIER_STATE))
+        store.overwrite(TIER_STATE, df)
 
     writer = (state.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
@@ -92,17 +91,12 @@ def start_scoring(spark: SparkSession, landing_dir: str, model, encoding: DataFr
     enc = encoding.cache()
 
     def score(df: DataFrame, batch_id: int) -> None:
-        as_of = dt.datetime.now(dt.timezone.utc)
-        write_batch_partition(models.score_all(model, df, enc, as_of=as_of),
-                              store.path(STREAM_SCORES), batch_id)
+        first, last = df.agg(F.min("loan_id"), F.max("loan_id")).first()
+        scored = store.read("risk_scores").where(F.col("loan_id").between(first, last)).select("loan_id")
+        new = df.join(scored, "loan_id", "left_anti").select(*df.columns)
+        store.append("risk_scores", models.score_all(model, new, enc, as_of=dt.datetime.now(dt.timezone.utc)))
 
     writer = (appended_loans(spark, landing_dir, max_files_per_trigger).writeStream
               .foreachBatch(score).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
-
-
-def stream_scores(store: TableStore) -> DataFrame:
-    schema = T.StructType(schemas.RISK_SCORES.fields + [T.StructField(BATCH, T.LongType())])
-    return store.read(STREAM_SCORES, schema).drop(BATCH)
-

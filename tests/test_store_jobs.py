@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskloom import schemas
@@ -83,3 +84,17 @@ def test_merge_is_order_and_replay_independent(spark, scratch):
     got = {r.loan_id: (r.default_probability, r.risk_tier) for r in refresh.current_scores(store).collect()}
     assert got == {1: (Decimal("0.7000"), "High"), 2: (Decimal("0.1000"), "Low"),
                    3: (Decimal("0.5000"), "Medium")}
+
+
+def test_a_table_survives_replacing_itself_and_failed_writes(spark, scratch):
+    store = TableStore(spark, scratch)
+    _seed_scores(spark, store)
+    cached = store.read("risk_scores").persist()
+    store.overwrite("risk_scores", cached.where("loan_id = 1"))
+    assert store.count("risk_scores") == 2 and cached.count() == 3
+    broken = store.read("risk_scores").withColumn("risk_tier", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        store.overwrite("risk_scores", broken)
+    assert store.count("risk_scores") == 2
+    store.overwrite("risk_scores", store.read("risk_scores").limit(1))
+    assert store.count("risk_scores") == 1

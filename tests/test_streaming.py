@@ -39,12 +39,12 @@ def test_ingest_stream_survives_restart(spark, scratch):
                   ("x/apps_20240102_1.txt", 2, LINE.format(t=3), T0)], landing)
     _run(SI.start_ingest(spark, landing, book, store, ckpt))
     _run(SI.start_ingest(spark, landing, book, store, ckpt))
-    rows = SI.stream_loans(store).collect()
+    rows = SI.landed_loans(store).collect()
     assert sorted((r.file_name, r.line_no) for r in rows) == [
         ("x/apps_20240101_1.txt", 1), ("x/apps_20240101_1.txt", 2), ("x/apps_20240102_1.txt", 2)]
     assert sorted(r.member_id for r in rows) == [1, 2, 3]
     assert {r.purpose for r in rows} == {"radio/television"}
-    assert store.read(SI.STREAM_QUARANTINE, SI.QUARANTINE_SCHEMA).count() == 1
+    assert store.count("quarantine") == 1
 
 
 def test_intake_counts_stream(spark, scratch):
@@ -81,3 +81,21 @@ def test_tier_summary_stream_equals_batch_view(spark, scratch):
     batch = sorted(map(tuple, kpis.risk_tier_summary(
         loans, spark.createDataFrame(every, schemas.RISK_SCORES)).collect()))
     assert streamed == batch
+
+
+def test_lines_that_land_late_or_again_count_once(spark, scratch):
+    landing, ckpt = os.path.join(scratch, "landing"), os.path.join(scratch, "ckpt")
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    book = spark.createDataFrame([("purpose", "A43", "radio/television")], schemas.CODE_BOOK)
+    # Made-up files that land on days 0, 10, 11 and 1, then a line of the first again.
+    for day in (0, 10, 11, 1, 0):
+        name, at = f"x/apps_202401{day + 1:02}_1.txt", T0 + dt.timedelta(days=day)
+        _land(spark, [(name, 1, LINE.format(t=2), at), (name, 2, "junk", at)], landing)
+        _run(SI.start_ingest(spark, landing, book, store, ckpt))
+        _run(SI.start_intake_counts(spark, landing, store, ckpt + "-counts"))
+    days = [1, 2, 11, 12]
+    assert sorted(r.file_name for r in SI.landed_loans(store).collect()) == [f"x/apps_202401{d:02}_1.txt" for d in days]
+    assert sorted(r.loan_id for r in store.read("loans").collect()) == [1, 2, 3, 4]
+    assert store.count("quarantine") == 4
+    got = {r.business_date.day: tuple(r)[1:] for r in SI.intake_counts(store).collect()}
+    assert got == {1: (4, 2, 1, 1), 2: (2, 2, 1, 1), 11: (2, 2, 1, 1), 12: (2, 2, 1, 1)}
