@@ -106,7 +106,8 @@ def _score_blocks(queries: DataFrame, candidates: DataFrame, work, schema: str)
     """
     def score(batches):
         for batch in batches:
-            for pair in batch.itertuples():
+            # Compared here: a join on the length would gather all blocks in one task.
+            for pair in batch[batch.dims == batch.other_dims].itertuples():
                 query_ids, ids = np.frombuffer(pair.query_ids, np.int64), np.frombuffer(pair.ids, np.int64)
                 a, b = (np.frombuffer(units).reshape(-1, pair.dims) for units in (pair.query_units, pair.units))
                 scores = (a @ b.T).astype(np.int64)
@@ -114,8 +115,8 @@ def _score_blocks(queries: DataFrame, candidates: DataFrame, work, schema: str)
                 yield work(pair.block, query_ids, ids, scores, np.asarray(pair.lows)[:, None])
 
     left = queries.select("block", "lows", "dims", F.col("ids").alias("query_ids"), F.col("units").alias("query_units"))
-    right = candidates.select("ids", "units", F.col("dims").alias("_dims"))
-    return left.crossJoin(right).where("dims = _dims").drop("_dims").mapInPandas(score, schema)
+    right = candidates.select("ids", "units", F.col("dims").alias("other_dims"))
+    return left.crossJoin(right).mapInPandas(score, schema)
 
 
 def _best(scores: np.ndarray, lows: np.ndarray, k: int) -> np.ndarray:
