@@ -4,21 +4,19 @@ The five categorical loan attributes are encoded as the 0-based rank of their va
 among the sorted distinct values (code-point order, NULL read as the text 'None'),
 and used as plain numbers, as the scoring models were designed.
 
-The split ranks each class by ``md5('<seed>:<loan_id>')``. Rather than ranking a
-whole class in one window (two classes would mean two tasks), rows are counted per
-(class, hash-prefix bucket); the cumulative counts -- a table bounded by the bucket
-count -- locate the one bucket per class where the test quota ends. Only that
-bucket's rows are ranked; every other row is decided by its bucket alone.
+The split takes the rows of each class with the smallest ``md5('<seed>:<loan_id>')``.
+Counting rows per hash prefix, then per longer prefix inside the one where the test
+quota ends, gives the hash at which each class is cut; which side of it a row is on is
+then a plain comparison, with no join, sort or window over the book.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import columns as C
+from riskloom.session import stored
 
 CATEGORICAL_FEATURES = ["grade", "sub_grade", "employment_length", "home_ownership", "purpose"]
 NUMERIC_FEATURES = ["installment", "open_accounts", "loan_amount"]
@@ -26,10 +24,8 @@ FEATURES = CATEGORICAL_FEATURES + NUMERIC_FEATURES
 MISSING_CATEGORY = "None"
 LABEL = "is_default"
 
-# Above this many encoded values the encoding is joined instead of inlined as maps.
-INLINE_ENCODING_LIMIT = 100_000
-# Rows expected per hash bucket when locating the split boundary.
-SPLIT_BUCKET_ROWS = 50_000
+# Hex digits by which the search for a cut lengthens its prefixes: 4096 counts per class.
+PREFIX_DIGITS = 3
 
 
 def label_encode_features(loans: DataFrame, features: list[str] | None = None) -> DataFrame:
@@ -45,29 +41,24 @@ def label_encode_features(loans: DataFrame, features: list[str] | None = None) -
 def apply_encoding(df: DataFrame, encoding: DataFrame,
                    features: list[str] | None = None) -> DataFrame:
     """Replace each categorical column by its encoded index (double)."""
-    features = features or CATEGORICAL_FEATURES
-    rows = encoding.limit(INLINE_ENCODING_LIMIT + 1).collect()
-    out = df.withColumns({f: F.coalesce(F.col(f), F.lit(MISSING_CATEGORY)) for f in features})
-    if len(rows) <= INLINE_ENCODING_LIMIT:
-        by_feature: dict[str, list] = {}
-        for r in rows:
-            by_feature.setdefault(r["feature"], []).append((r["value"], r["index"]))
-        repl = {}
-        for f in features:
-            pairs = sorted(by_feature.get(f, []))
-            if not pairs:
-                repl[f] = F.lit(None).cast("double")
-                continue
-            m = F.map_from_arrays(F.array(*[F.lit(k) for k, _ in pairs]),
-                                  F.array(*[F.lit(float(v)) for _, v in pairs]))
-            repl[f] = F.try_element_at(m, F.col(f))
-        return out.withColumns(repl)
-    for f in features:
-        slice_ = encoding.where(F.col("feature") == f).select(
-            F.col("value").alias(f"_v_{f}"), F.col("index").cast("double").alias(f"_i_{f}"))
-        out = (out.join(slice_, out[f] == slice_[f"_v_{f}"], "left")
-               .withColumn(f, F.col(f"_i_{f}")).drop(f"_v_{f}", f"_i_{f}"))
-    return out
+    out = df
+    for f in features or CATEGORICAL_FEATURES:
+        index = encoding.where(F.col("feature") == f).select(
+            F.col("value").alias(f), F.col("index").cast("double").alias(f"_{f}"))
+        out = (out.withColumn(f, F.coalesce(F.col(f), F.lit(MISSING_CATEGORY))).join(index, f, "left")
+               .withColumn(f, F.col(f"_{f}")).drop(f"_{f}"))
+    return out.select(*df.columns)
+
+
+def usable_loans(loans: DataFrame) -> DataFrame:
+    """Loans with all the numbers that the models need."""
+    return loans.where(F.col("installment").isNotNull() & F.col("open_accounts").isNotNull()
+                       & F.col("loan_amount").isNotNull())
+
+
+def labelled_loans(loans: DataFrame) -> DataFrame:
+    """loan_id and label of the feature matrix's rows: all that the split needs."""
+    return usable_loans(loans).select("loan_id", C.default_flag("loan_status").cast("int").alias(LABEL))
 
 
 def build_feature_matrix(loans: DataFrame, encoding: DataFrame | None = None) -> DataFrame:
@@ -76,10 +67,9 @@ def build_feature_matrix(loans: DataFrame, encoding: DataFrame | None = None) ->
     Rows missing installment, open_accounts or loan_amount are left out; the encoding
     is fitted on all loans rows unless one is given."""
     if encoding is None:
-        encoding = label_encode_features(loans)
-    usable = loans.where(F.col("installment").isNotNull() & F.col("open_accounts").isNotNull()
-                         & F.col("loan_amount").isNotNull())
-    base = usable.select("loan_id", *CATEGORICAL_FEATURES, *NUMERIC_FEATURES,
+        # Read back from a table, whose size Spark knows when it chooses the joins.
+        encoding = stored(label_encode_features(loans), "feature-encoding")
+    base = usable_loans(loans).select("loan_id", *CATEGORICAL_FEATURES, *NUMERIC_FEATURES,
                          C.default_flag("loan_status").alias(LABEL))
     encoded = apply_encoding(base, encoding)
     return encoded.select("loan_id", *[F.col(f).cast("double").alias(f) for f in FEATURES],
@@ -114,37 +104,49 @@ def _fraction(x: float) -> tuple[int, int]:
     return f.numerator, f.denominator
 
 
+def hash_cuts(keyed: DataFrame, quotas: dict[str, tuple[int, int]], label: str = LABEL) -> dict[str, str]:
+    """Per named quota ``(class, rows)``, the hash below which so many rows of the class lie.
+
+    ``keyed`` has ``label`` and the hex hash ``_h``. Only counts per prefix reach the
+    driver. Rows with one hash are never parted.
+    """
+    cuts: dict[str, str] = {}
+    inside = {name: ("", rows) for name, (_, rows) in quotas.items()}
+    length = 0
+    while inside:
+        length += PREFIX_DIGITS
+        within = F.lit(False)
+        for name, (prefix, _) in inside.items():
+            within = within | ((F.col(label) == quotas[name][0]) & F.col("_h").startswith(prefix))
+        counts = (keyed.where(within).groupBy(label, F.substring("_h", 1, length).alias("prefix"))
+                  .agg(F.count(F.lit(1)).alias("n")).orderBy("prefix").collect())
+        for name, (outer, need) in list(inside.items()):
+            del inside[name]
+            cuts[name] = "g"  # above every hex digit: the whole class
+            for row in counts:
+                if row[label] != quotas[name][0] or not row["prefix"].startswith(outer):
+                    continue
+                if row["n"] > need:
+                    cuts[name] = row["prefix"]
+                    if need and length < 32:
+                        inside[name] = (row["prefix"], need)
+                    break
+                need -= row["n"]
+    return cuts
+
+
+def in_test(matrix: DataFrame, test_fraction: float = 0.2, seed: str = "42", label: str = LABEL) -> Column:
+    """Whether a row of ``matrix`` is a test row of its exact, class-preserving seeded split."""
+    keyed = matrix.select(label, split_hash("loan_id", seed).alias("_h"))
+    rows = {r[label]: r["n"] for r in keyed.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
+    quotas = {str(c): (c, q) for c, q in class_quotas(rows, test_fraction).items()}
+    below = F.lit(False)
+    for name, cut in hash_cuts(keyed, quotas, label).items():
+        below = below | ((F.col(label) == quotas[name][0]) & (split_hash("loan_id", seed) < cut))
+    return below
+
+
 def stratified_split(matrix: DataFrame, test_fraction: float = 0.2, seed: str = "42",
                      label: str = LABEL) -> DataFrame:
     """loan_id, label and ``in_test`` for an exact, class-preserving seeded split."""
-    keyed = matrix.select("loan_id", label, split_hash("loan_id", seed).alias("_h"))
-    class_rows = {r[label]: r["n"] for r in keyed.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
-                  .collect()}
-    quotas = class_quotas(class_rows, test_fraction)
-    n = max(1, sum(class_rows.values()))
-    digits = min(8, max(1, math.ceil(math.log(max(2, n / SPLIT_BUCKET_ROWS), 16))))
-    keyed = keyed.withColumn("_b", F.conv(F.substring("_h", 1, digits), 16, 10).cast("bigint"))
-
-    quota_col = F.lit(None).cast("bigint")
-    for c, q in quotas.items():
-        quota_col = F.when(F.col(label) == c, F.lit(q)).otherwise(quota_col)
-    earlier = (Window.partitionBy(label).orderBy("_b")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    buckets = (keyed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_cnt"))
-               .withColumn("_before", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)))
-               .withColumn("_quota", quota_col)
-               .withColumn("_state",
-                           F.when(F.col("_before") + F.col("_cnt") <= F.col("_quota"), F.lit("test"))
-                           .when(F.col("_before") >= F.col("_quota"), F.lit("train"))
-                           .otherwise(F.lit("edge")))
-               .withColumn("_need", F.col("_quota") - F.col("_before"))
-               .select(label, "_b", "_state", "_need"))
-    # At most (classes x 16^digits) rows, with digits sized from the row count.
-    tagged = keyed.join(F.broadcast(buckets), [label, "_b"])
-    decided = tagged.where(F.col("_state") != "edge").select(
-        "loan_id", label, (F.col("_state") == "test").alias("in_test"))
-    edge_rank = Window.partitionBy(label, "_b").orderBy("_h", "loan_id")
-    edge = (tagged.where(F.col("_state") == "edge")
-            .withColumn("_r", F.row_number().over(edge_rank))
-            .select("loan_id", label, (F.col("_r") <= F.col("_need")).alias("in_test")))
-    return decided.unionByName(edge)
+    return matrix.select("loan_id", label, in_test(matrix, test_fraction, seed, label).alias("in_test"))

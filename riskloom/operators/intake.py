@@ -23,9 +23,6 @@ from riskloom.operators.ordering import dense_positions
 LINE_KEY = ["file_name", "line_no"]
 N_FIELDS = len(schemas.APPLICANT_FIELDS)
 
-# Above this many code-book rows the labels are joined instead of inlined as maps.
-INLINE_CODE_BOOK_LIMIT = 10_000
-
 REASON_FIELD_COUNT = "field_count"
 REASON_NOT_INTEGER = "not_integer"
 
@@ -104,56 +101,17 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
 # Decoding with the code book
 # ---------------------------------------------------------------------------
 
-def code_maps(code_book: DataFrame) -> dict[str, Column] | None:
-    """One literal ``code -> label`` map per attribute, or None when the book is large.
-
-    The code book is a small dimension (13 attributes, a few codes each); it is read
-    once with a size check and inlined, so decoding is a plain projection inside the
-    scan stage with no join at all.
-    """
-    rows = (code_book.select("attribute", "code", "label")
-            .limit(INLINE_CODE_BOOK_LIMIT + 1).collect())
-    if len(rows) > INLINE_CODE_BOOK_LIMIT:
-        return None
-    by_attr: dict[str, list] = {}
-    for r in rows:
-        if r["attribute"] is None or r["code"] is None:
-            continue
-        by_attr.setdefault(r["attribute"], []).append((r["code"], r["label"]))
-    maps = {}
-    for attr in schemas.CODED_FIELDS:
-        pairs = sorted(dict(by_attr.get(attr, [])).items())
-        if pairs:
-            maps[attr] = F.map_from_arrays(
-                F.array(*[F.lit(k) for k, _ in pairs]),
-                F.array(*[F.lit(v) for _, v in pairs]))
-        else:
-            maps[attr] = None
-    return maps
-
-
 def decode_codes(parsed: DataFrame, code_book: DataFrame,
                  fields: list[str] | None = None) -> DataFrame:
-    """Replace coded fields by their labels; an unmapped code (case matters) is NULL."""
-    fields = fields or schemas.CODED_FIELDS
-    maps = code_maps(code_book)
-    if maps is not None:
-        replacements = {}
-        for f in fields:
-            m = maps.get(f)
-            replacements[f] = (F.try_element_at(m, F.col(f)) if m is not None
-                               else F.lit(None).cast("string"))
-        return parsed.withColumns(replacements)
-    # Large code book: join each attribute's slice on its exact code.
+    """Replace coded fields by their labels; an unmapped code (case matters) is NULL.
+
+    ``code_book`` has one row per attribute and code."""
     out = parsed
-    for f in fields:
-        slice_ = (code_book.where(F.col("attribute") == f)
-                  .select(F.col("code").alias(f"_code_{f}"), F.col("label").alias(f"_label_{f}"))
-                  .dropDuplicates([f"_code_{f}"]))
-        out = (out.join(slice_, out[f] == slice_[f"_code_{f}"], "left")
-               .withColumn(f, F.col(f"_label_{f}"))
-               .drop(f"_code_{f}", f"_label_{f}"))
-    return out
+    for f in fields or schemas.CODED_FIELDS:
+        labels = code_book.where(F.col("attribute") == f).select(
+            F.col("code").alias(f), F.col("label").alias(f"_{f}"))
+        out = out.join(labels, f, "left").withColumn(f, F.col(f"_{f}")).drop(f"_{f}")
+    return out.select(*parsed.columns)
 
 
 def decode_applicants(lines: DataFrame, code_book: DataFrame) -> DataFrame:
@@ -225,9 +183,8 @@ def applicants_to_loans(lines: DataFrame, code_book: DataFrame,
         parsed = parse_valid(lines.where(F.col("reason").isNull()))
     else:
         parsed = parse_applicant_lines(lines)
-    decoded = decode_codes(parsed, code_book)
-    numbered = number_applicants(decoded, num_partitions, cached)
-    return to_loans(numbered)
+    numbered = number_applicants(parsed, num_partitions, cached)
+    return to_loans(decode_codes(numbered, code_book))
 
 
 # ---------------------------------------------------------------------------
@@ -267,21 +224,9 @@ def unknown_code_counts(lines: DataFrame, code_book: DataFrame) -> DataFrame:
     """Per (attribute, code) that the code book does not map: valid lines carrying it."""
     parsed = parse_applicant_lines(lines)
     coded = parsed.select(*[F.col(f) for f in schemas.CODED_FIELDS])
-    long = coded.unpivot([], schemas.CODED_FIELDS, "attribute", "code")
-    maps = code_maps(code_book)
-    if maps is not None:
-        label = None
-        for attr in schemas.CODED_FIELDS:
-            m = maps.get(attr)
-            hit = F.try_element_at(m, F.col("code")) if m is not None else F.lit(None).cast("string")
-            label = (F.when(F.col("attribute") == attr, hit) if label is None
-                     else label.when(F.col("attribute") == attr, hit))
-        unknown = long.where(label.isNull())
-    else:
-        book = code_book.select("attribute", "code").dropDuplicates()
-        unknown = long.join(book, ["attribute", "code"], "left_anti")
-    return (unknown.groupBy("attribute", "code")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("lines")))
+    counts = (coded.unpivot([], schemas.CODED_FIELDS, "attribute", "code").groupBy("attribute", "code")
+              .agg(F.count(F.lit(1)).cast("bigint").alias("lines")))
+    return counts.join(code_book, ["attribute", "code"], "left_anti")
 
 
 def file_intake_summary(lines: DataFrame) -> DataFrame:

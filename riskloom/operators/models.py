@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import columns as C
 from riskloom.operators import evaluation
-from riskloom.operators.features import FEATURES, LABEL, build_feature_matrix, \
-    label_encode_features, stratified_split
+from riskloom.operators.features import FEATURES, LABEL, build_feature_matrix, in_test, labelled_loans
 from riskloom.session import checkpoint_root
 
 LOGISTIC, BOOSTING = "logistic", "boosting"
@@ -62,17 +61,13 @@ class SplitData:
 def prepare(loans: DataFrame, seed: str = "42", test_fraction: float = 0.2) -> SplitData:
     """Feature matrix and split; the training rows are persisted as a slim
     (features, label) frame, sized so each task has a useful amount of work."""
-    encoding = label_encode_features(loans)
-    matrix = build_feature_matrix(loans, encoding)
-    split = stratified_split(matrix, test_fraction, seed)
-    data = assemble(matrix.join(split.select("loan_id", "in_test"), "loan_id"))
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    is_test = in_test(labelled_loans(loans), test_fraction, seed)
+    data = assemble(build_feature_matrix(loans).withColumn("in_test", is_test))
     train = data.where(~F.col("in_test")).select("loan_id", "features", "label", LABEL)
     n_train = train.count()
     parts = max(2, min(train.rdd.getNumPartitions(), -(-n_train // ROWS_PER_TRAIN_PARTITION)))
     train = train.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
-    test = data.where(F.col("in_test"))
-    return SplitData(train, test, n_train, [data, train])
+    return SplitData(train, data.where(F.col("in_test")), n_train, [train])
 
 
 def fit_logistic(train: DataFrame, n_train: int, c: float = LOGISTIC_C,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators import intake
+from riskloom.operators import drift, intake
 from riskloom.sources import tables as T
 
 
@@ -59,7 +59,12 @@ def stage_shapes(spark: SparkSession, root: str) -> DataFrame:
                                T.risk_scores(spark, root))
 
 
-
 def intake_reject_reasons_by_channel(spark: SparkSession, root: str) -> DataFrame:
     """Invalid distinct lines per intake channel (landing folder) and reason."""
     return intake.reject_reasons_by_channel(T.applicant_lines(spark, root))
+
+
+def applicant_drift_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per business month and model feature, how far applicants differ from the loan book."""
+    return drift.applicant_drift_by_month(T.applicant_lines(spark, root), T.code_book(spark, root),
+                                          T.loans(spark, root))

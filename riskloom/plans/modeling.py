@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ def build_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
     """Seeded, exact 80/20 split that keeps the default ratio (in_test per loan)."""
-    return features.stratified_split(features.build_feature_matrix(T.loans(spark, root)))
+    return features.stratified_split(features.labelled_loans(T.loans(spark, root)))
 
 
 # Fitted models of recent inputs, so the reports of one loan book share one fit.
@@ -38,7 +39,7 @@ def fitted_models(spark: SparkSession, root: str) -> models.FittedModels:
     """Both models fitted on the loan book in ``root``; reused while its files are
     unchanged (keyed by path, size and modification time of every input file)."""
     loans = T.loans(spark, root)
-    key = (id(spark), T.snapshot(spark, loans))
+    key = (spark.sparkContext.applicationId, T.snapshot(spark, loans))
     if key not in _FITS:
         while len(_FITS) >= _FITS_KEPT:
             _release(_FITS.pop(next(iter(_FITS))))
@@ -85,7 +86,7 @@ def holdout_classification_reports(spark: SparkSession, root: str) -> DataFrame:
 def holdout_tier_default_rates(spark: SparkSession, root: str) -> DataFrame:
     """Default rate per stored risk tier over held-out test loans only."""
     loans, scores = T.loans(spark, root), T.risk_scores(spark, root)
-    split = features.stratified_split(features.build_feature_matrix(loans))
+    split = features.stratified_split(features.labelled_loans(loans))
     test_ids = split.where(F.col("in_test")).select("loan_id")
     test_loans = loans.join(test_ids, "loan_id", "left_semi")
     pairs = kpis.weighted_pairs(test_loans, scores, [], ["risk_tier"])
@@ -103,14 +104,8 @@ ENCODING_SCHEMA = "feature string, value string, index int"
 
 
 def load_selected_model(store: TableStore):
-    """The model the last scoring run kept, whichever of the two kinds it is."""
-    from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
-
-    path = store.path(SELECTED_MODEL)
-    try:
-        return GBTClassificationModel.load(path)
-    except Exception:
-        return LogisticRegressionModel.load(path)
+    """The model the last scoring run kept; a pipeline, so its kind is stored with it."""
+    return PipelineModel.load(store.path(SELECTED_MODEL))
 
 
 def run_scoring(loans: DataFrame, store: TableStore, as_of: dt.datetime | None = None,
@@ -127,9 +122,12 @@ def run_scoring(loans: DataFrame, store: TableStore, as_of: dt.datetime | None =
     chosen = fitted.models[fitted.selected]
     encoding = features.label_encode_features(loans)
     store.overwrite(ENCODING_TABLE, encoding)
-    chosen.write().overwrite().save(store.path(SELECTED_MODEL))
+    PipelineModel([chosen]).write().overwrite().save(store.path(SELECTED_MODEL))
     scores = models.score_all(chosen, loans, store.read(ENCODING_TABLE, ENCODING_SCHEMA), as_of=as_of)
     store.overwrite("risk_scores", scores)
+    usable, kept = features.usable_loans(loans).count(), store.count("risk_scores")
+    if kept != usable:
+        raise RuntimeError(f"{kept} scores are stored for {usable} loans")
     check = kpis.score_calibration_check(loans, store.read("risk_scores")).collect()
     return {"fitted": fitted, "comparison": comparison, "reports": reports,
             "verification": check, "selected": fitted.selected}

@@ -35,10 +35,13 @@ def load_applicants(lines: DataFrame, code_book: DataFrame, store: TableStore) -
         rows = intake.applicants_to_loans(checked, code_book, checked=True, cached=cached)
         store.truncate("risk_scores")
         store.overwrite("loans", rows)
+        valid = checked.where(F.col("reason").isNull()).count()
     finally:
         for frame in cached:
             frame.unpersist()
     check = audits.verify_loans_load(store.read("loans")).first()
+    if check["total_loans"] != valid:
+        raise RuntimeError(f"{check['total_loans']} loans are stored for {valid} valid lines")
     return {"verification": check}
 
 
@@ -81,10 +84,9 @@ def append_applicants(lines: DataFrame, code_book: DataFrame, store: TableStore)
                           F.coalesce(F.max("loan_id"), F.lit(0)).alias("l")).first()
     seen = existing.select(F.col("source_file").alias("file_name"), F.col("source_line").alias("line_no"))
     fresh = _not_in(intake.parse_applicant_lines(lines), seen, lines)
-    decoded = intake.decode_codes(fresh, code_book)
     cached: list = []
-    numbered = dense_positions(decoded, intake.LINE_KEY, position="member_id", cached=cached)
-    rows = intake.to_loans(numbered, id_offset=int(bounds["m"]), loan_id_offset=int(bounds["l"]))
+    numbered = dense_positions(fresh, intake.LINE_KEY, position="member_id", cached=cached)
+    rows = intake.to_loans(intake.decode_codes(numbered, code_book), id_offset=int(bounds["m"]), loan_id_offset=int(bounds["l"]))
     try:
         store.append("loans", rows)
     finally:
@@ -151,10 +153,12 @@ def merge_scores_upsert(spark: SparkSession, root: str, store_root: str | None =
     order, to an initially empty current-scores table; returns that table."""
     store = TableStore(spark, store_root or run_folder(spark, "merge-scores"))
     scores = tables.risk_scores(spark, root)
-    day = F.to_date("scored_at")
-    days = [r["d"] for r in scores.select(day.alias("d")).distinct().orderBy("d").collect()]
-    for d in days:
-        merge_scores(store, scores.where(day == F.lit(d)))
+    days = [r["day"] for r in scores.select(F.date_trunc("day", "scored_at").alias("day"))
+            .distinct().orderBy("day").collect()]
+    for day, following in zip(days, [*days[1:], None]):
+        # Ranges of the stored column, so that the scan skips other days' row groups.
+        batch = scores.where(F.col("scored_at") >= F.lit(day))
+        merge_scores(store, batch if following is None else batch.where(F.col("scored_at") < F.lit(following)))
     return current_scores(store)
 
 

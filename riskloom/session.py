@@ -61,3 +61,9 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows of ``df``, written to a table in the shared folder and read back from it."""
+    folder = run_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -94,7 +94,9 @@ class TableStore:
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
         """Replace only the partitions of ``name`` that ``df`` has rows for."""
-        writer, location = df.repartition(*partition_by).write.partitionBy(*partition_by), self.location(name)
+        # A rebalance keeps a partition's rows together, but splits large ones over tasks.
+        dealt, location = df.hint("rebalance", *map(F.col, partition_by)), self.location(name)
+        writer = dealt.write.partitionBy(*partition_by)
         if location is None:
             writer.parquet(self._next_location(name))
         else:

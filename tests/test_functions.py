@@ -92,12 +92,11 @@ def test_decoding_is_exact_and_nulls_unknown_codes(spark):
     parsed = spark.createDataFrame([("A41", "A95"), ("A410", "A91"), ("A47", None), ("a41", "A95")],
                                    "purpose string, personal_status string")
     got = intake.decode_codes(parsed, book, ["purpose", "personal_status"]).collect()
-    assert [(r.purpose, r.personal_status) for r in got] == [
-        ("car (used)", "female: single"), ("others", None), (None, None), (None, "female: single")]
+    assert sorted(((r.purpose, r.personal_status) for r in got), key=str) == sorted([
+        ("car (used)", "female: single"), ("others", None), (None, None), (None, "female: single")], key=str)
 
 
-def test_large_code_book_is_joined(spark, monkeypatch):
-    monkeypatch.setattr(intake, "INLINE_CODE_BOOK_LIMIT", 1)
+def test_decoding_keeps_every_row(spark):
     book = spark.createDataFrame([("purpose", "A41", "car (used)"), ("purpose", "A410", "others")],
                                  "attribute string, code string, label string")
     parsed = spark.createDataFrame([("A41",), ("A47",), ("A410",)], "purpose string")
