@@ -146,6 +146,23 @@ def in_test(matrix: DataFrame, test_fraction: float = 0.2, seed: str = "42", lab
     return below
 
 
+def stratified_folds(rows: DataFrame, folds: int = 5, key: str | Column = "loan_id", seed: str = "42",
+                     label: str = LABEL) -> Column:
+    """The fold, from 1, of a row of ``rows``; NULL where ``label`` is.
+
+    Folds follow the hash of ``key``, which must be unique. Within a class, their sizes
+    differ by one at most."""
+    keyed = rows.where(F.col(label).isNotNull()).select(label, split_hash(key, seed).alias("_h"))
+    sizes = {r[label]: r["n"] for r in keyed.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
+    quotas = {f"{c}/{k}": (c, n * k // folds) for c, n in sizes.items() for k in range(1, folds)}
+    cuts = hash_cuts(keyed, quotas, label)
+    fold = F.lit(None).cast("int")
+    for c in sizes:
+        passed = [(split_hash(key, seed) >= cuts[f"{c}/{k}"]).cast("int") for k in range(1, folds)]
+        fold = F.when(F.col(label) == c, sum(passed, F.lit(1))).otherwise(fold)
+    return fold
+
+
 def stratified_split(matrix: DataFrame, test_fraction: float = 0.2, seed: str = "42",
                      label: str = LABEL) -> DataFrame:
     """loan_id, label and ``in_test`` for an exact, class-preserving seeded split."""

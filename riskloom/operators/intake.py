@@ -97,6 +97,26 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     return checked_lines(lines).where(F.col("reason").isNotNull())
 
 
+FULL_WIDTH_DIGITS, DIGITS = "０１２３４５６７８９", "0123456789"
+
+
+def mended_line(line: str | Column = "line") -> Column:
+    """An invalid line with its white space and number notation put right, or NULL.
+
+    Every run of Unicode white space becomes one U+0020, with none at the ends. Integer
+    fields get ASCII digits and lose a final ``.0``, ``.00`` and so on. Nothing is guessed:
+    a line that is still invalid gives NULL."""
+    spaced = F.trim(F.regexp_replace(C.col(line), r"\p{IsWhite_Space}+", " "))
+    integers = [i for i, (_, kind) in enumerate(schemas.APPLICANT_FIELDS) if kind == "int"]
+
+    def mend(field: Column, position: Column) -> Column:
+        number = F.regexp_replace(F.translate(field, FULL_WIDTH_DIGITS, DIGITS), r"\.0+\z", "")
+        return F.when(position.isin(integers), number).otherwise(field)
+
+    mended = F.array_join(F.transform(split_fields(spaced), mend), " ")
+    return F.when(is_valid_line(mended), mended)
+
+
 # ---------------------------------------------------------------------------
 # Decoding with the code book
 # ---------------------------------------------------------------------------

@@ -65,11 +65,16 @@ def prepare(loans: DataFrame, seed: str = "42", test_fraction: float = 0.2) -> S
     data = assemble(build_feature_matrix(loans).withColumn("in_test", is_test))
     train = data.where(~F.col("in_test")).select("loan_id", "features", "label", LABEL)
     n_train = train.count()
-    parts = max(2, min(train.rdd.getNumPartitions(), -(-n_train // ROWS_PER_TRAIN_PARTITION)))
-    train = train.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    train = for_training(train, n_train).persist(StorageLevel.MEMORY_AND_DISK)
     return SplitData(train, data.where(F.col("in_test")), n_train, [train])
 
 
+def for_training(train: DataFrame, n_train: int) -> DataFrame:
+    """``train`` in no more partitions than give each task a useful amount of work."""
+    parts = max(2, min(train.rdd.getNumPartitions(), -(-n_train // ROWS_PER_TRAIN_PARTITION)))
+    return train.coalesce(parts)
+
+
 def fit_logistic(train: DataFrame, n_train: int, c: float = LOGISTIC_C,
                  max_iter: int = LOGISTIC_MAX_ITER):
     """L2-penalised logistic regression on unscaled features.

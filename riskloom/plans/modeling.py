@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import columns as C
-from riskloom.operators import features, kpis, models
+from riskloom.operators import features, kpis, models, profile, validation
 from riskloom.session import run_folder
 from riskloom.sources import tables as T
 from riskloom.sources.store import TableStore
@@ -140,3 +140,30 @@ def score_loans(spark: SparkSession, root: str, store_root: str | None = None) -
     store = TableStore(spark, store_root or run_folder(spark, "score-loans"))
     run_scoring(T.loans(spark, root), store, fitted=fitted_models(spark, root))
     return store.read("risk_scores")
+
+
+def cross_validate_models(spark: SparkSession, root: str, store_root: str | None = None,
+                          trees: int = models.GBT_TREES) -> DataFrame:
+    """Predictions of both models for every loan, each by a fit without the loan's fold.
+
+    Also writes ``fold_auc`` to the store: AUC per model and fold, mean, spread and the
+    model to keep."""
+    store = TableStore(spark, store_root or run_folder(spark, "cross-validation"))
+    store.overwrite("fold_predictions", validation.cross_validate(T.loans(spark, root), trees=trees))
+    predictions = store.read("fold_predictions", validation.PREDICTIONS_SCHEMA)
+    store.overwrite("fold_auc", validation.fold_auc(predictions))
+    return predictions
+
+
+def score_full_profile(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Probability and cost-aware prediction of default for every landed applicant.
+
+    Learned from all attributes in the landed lines. Also writes ``profile_report`` and
+    ``profile_cost`` to the store: how the model does on the test rows."""
+    store = TableStore(spark, store_root or run_folder(spark, "full-profile"))
+    store.overwrite("profile_scores", profile.score_profiles(T.applicant_lines(spark, root)))
+    scored = store.read("profile_scores", profile.SCORES_SCHEMA)
+    report, cost = profile.held_out_quality(scored)
+    store.overwrite("profile_report", report)
+    store.overwrite("profile_cost", cost)
+    return scored

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from riskloom import schemas
 from riskloom.operators import audits, intake, kpis
 from riskloom.operators.ordering import dense_positions
-from riskloom.session import run_folder
+from riskloom.session import run_folder, stored
 from riskloom.sources import tables
 from riskloom.sources.store import TableStore, loans_frame
 
@@ -101,6 +101,24 @@ def append_quarantine(lines: DataFrame, store: TableStore) -> None:
                  .select(*schemas.QUARANTINE.fieldNames()))
 
 
+def mend_quarantine(code_book: DataFrame, store: TableStore) -> DataFrame:
+    """Load the quarantined lines whose only fault is white space or number notation.
+
+    They are appended to ``loans``, and the other lines stay in ``quarantine``. Returns
+    every line that was quarantined with its ``reason``, its ``mended_line`` and the
+    ``loan_id`` it got, both NULL where it could not be mended. A rerun after a stop
+    appends each line once.
+    """
+    lines = stored(store.read("quarantine").withColumn("mended_line", intake.mended_line("line")), "mended-lines")
+    mended = lines.where(F.col("mended_line").isNotNull())
+    append_applicants(mended.select(*intake.LINE_KEY, F.col("mended_line").alias("line")), code_book, store)
+    ids = store.read_loans_with_lineage().select(
+        F.col("source_file").alias("file_name"), F.col("source_line").alias("line_no"), "loan_id")
+    outcome = lines.join(ids, intake.LINE_KEY, "left").select(*intake.LINE_KEY, "reason", "mended_line", "loan_id")
+    store.overwrite("quarantine", lines.where(F.col("mended_line").isNull()).select(*schemas.QUARANTINE.fieldNames()))
+    return outcome
+
+
 def _not_in(rows: DataFrame, held: DataFrame, lines: DataFrame) -> DataFrame:
     """``rows`` whose file and line are not in ``held``.
 

@@ -98,3 +98,28 @@ def test_a_table_survives_replacing_itself_and_failed_writes(spark, scratch):
     assert store.count("risk_scores") == 2
     store.overwrite("risk_scores", store.read("risk_scores").limit(1))
     assert store.count("risk_scores") == 1
+
+
+def test_mended_lines_are_loaded_once_and_the_others_stay(spark, scratch):
+    # Made-up faults: odd white space and number notation can be mended, the others not.
+    good = LINE.format(t=1)
+    faults = {1: good.replace(" ", "\u00a0", 1), 2: f" {good}\t ", 3: good.replace(" 1169 ", " １１69.00 "),
+              4: good.replace(" 1169 ", " 1,169 "), 5: good.replace(" 1169 ", " 1169.50 "), 6: good + " 7",
+              7: good.replace("A43 1169", "A43"), 8: "", 9: good.replace(" 1169 ", " 1169. "),
+              10: good.replace(" 6 A34", "  6\u2003A34"), 11: good.replace(" 1169 ", " 1169.0.0 ")}
+    store, book = TableStore(spark, scratch), _book(spark)
+    refresh.load_applicants(_landed(spark), book, store)
+    before = store.read("loans").collect()
+    bad = _lines(spark, [("m.txt", n, line, T0) for n, line in faults.items()])
+    refresh.append_quarantine(bad, store)
+    held = store.read("quarantine").persist()
+    got = {r.line_no: r for r in refresh.mend_quarantine(book, store).where("file_name = 'm.txt'").collect()}
+    assert set(got) == set(faults)
+    assert {n: r.mended_line for n, r in got.items() if r.mended_line} == dict.fromkeys((1, 2, 3, 10), good)
+    assert sorted(r.loan_id for r in got.values() if r.loan_id) == [4, 5, 6, 7]
+    assert all((r.loan_id is None) == (r.mended_line is None) for r in got.values())
+    assert store.count("quarantine") == held.count() - 4
+    store.overwrite("quarantine", held)  # as if stopped before the quarantine was rewritten
+    again = {r.line_no: r for r in refresh.mend_quarantine(book, store).where("file_name = 'm.txt'").collect()}
+    assert again == got and store.count("loans") == len(before) + 4
+    assert set(before) <= set(store.read("loans").collect())
