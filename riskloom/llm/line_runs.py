@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.session import checkpointed
+from riskloom.session import checkpointed, stored
 
 #: A run shorter than this is no passage: headings, sign-offs and licence lines stay.
 MIN_RUN_WORDS = 50
@@ -67,6 +67,8 @@ def repeated_stretches(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataF
     suffixes = (docs.where("text is not null")
                 .select("doc_id", F.xxhash64("text").alias("digest"), "text")
                 .mapInArrow(lambda batches: _named_suffixes(batches, min_words), schema))
+    # Sorting by range reads its input twice, first to find the bounds.
+    suffixes = stored(suffixes, "line-suffixes")
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The position is part of the sort key, so a passage that very many documents share
     # spreads over several tasks. Both passes below must see the same partitions.
