@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.session import checkpointed
+from riskloom.session import checkpointed, stored
 
 DAMPING = 0.85
 ITERATIONS = 20
@@ -39,7 +39,8 @@ def judge_urls(pages: DataFrame, allow: list[str], block: list[str], damping: fl
     judged = judged.withColumn("ruled", by_rule)
     seeds = judged.where("host <> ''").groupBy("host").agg(
         F.count_if(F.col("ruled") == "allow").alias("allowed"), F.count_if(F.col("ruled") == "block").alias("blocked"))
-    ranks = host_ranks(host_links(pages), seeds, damping, iterations)
+    links = stored(host_links(pages), "host-links")  # read several times below
+    ranks = host_ranks(links, seeds, damping, iterations)
     blocked = F.col("distrust") > F.lit(block_share) * (F.col("trust") + F.col("distrust"))
     return (judged.join(ranks, "host", "left")
             .select("page_id", "host", "path", "rule",
