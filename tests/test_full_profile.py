@@ -1,6 +1,6 @@
 """Applicants scored on their full profile, on the landed lines."""
 
-from riskloom.plans import modeling
+from riskloom.plans import intake, modeling
 from riskloom.sources.store import TableStore
 
 
@@ -8,9 +8,8 @@ def test_full_profile_scores_every_applicant_and_beats_constant_predictions(spar
     scored = modeling.score_full_profile(spark, sf01, scratch)
     store = TableStore(spark, scratch)
     quality = store.read("profile_cost", "auc double, cost long, constant_cost long").first()
-    print(quality)
     assert quality.auc >= 0.75 and quality.cost <= 0.85 * quality.constant_cost
-    valid = modeling.profile.intake.parse_applicant_lines(modeling.T.applicant_lines(spark, sf01))
+    valid = intake.parse_applicant_lines(spark, sf01)
     assert scored.count() == valid.count() == scored.select("file_name", "line_no").distinct().count()
     assert scored.where("probability between 0 and 1 and predicted_default = int(5 * probability > 1 - probability)"
                         ).count() == valid.count()
