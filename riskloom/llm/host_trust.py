@@ -60,7 +60,9 @@ def host_links(pages: DataFrame) -> DataFrame:
     """``(source, target, links)``: how often pages of one host link to another."""
     targets = F.regexp_extract_all("html", F.lit(r"(?i)<a\s[^>]*?href\s*=\s*[\"']?([^\"'\s>]+)"), F.lit(1))
     links = pages.select(url_parts(F.col("url"))[0].alias("source"), F.explode(targets).alias("link"))
-    return (links.select("source", url_parts(F.col("link"))[0].alias("target"))
+    # A link may leave out the scheme, //host/path, and then takes that of its page.
+    link = F.regexp_replace("link", "^//", "http://")
+    return (links.select("source", url_parts(link)[0].alias("target"))
             .where("source <> '' and target <> '' and source <> target")
             .groupBy("source", "target").agg(F.count(F.lit(1)).alias("links")))
 

@@ -48,3 +48,9 @@ def test_rules_and_links(spark):
         (9, "a.org", "", None, "allow"), (10, "notorg", "/", None, "allow")]
     assert ("sub.example.org", "bad.com", 2) in {tuple(r) for r in host_links(pages).collect()}
     assert judge_urls(pages.limit(0), ["org/"], []).collect() == []
+
+
+def test_links_without_a_scheme_reach_their_host(spark):
+    html = '<a href="//B.net/x?to=http://c.net/"><a href="https://b.net/"><a href="/own//path"><a href="//a.org/">'
+    pages = spark.createDataFrame([(1, "https://a.org/", html)], "page_id long, url string, html string")
+    assert [tuple(r) for r in host_links(pages).collect()] == [("a.org", "b.net", 2)]
