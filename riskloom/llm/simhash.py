@@ -57,12 +57,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                        max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest id."""
-    found = near_duplicates(docs, shingle_words, max_distance)
-    key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key.alias("_key"))
-    return (docs.withColumn("_key", key).join(kept, "_key", "left_semi")
-            .dropDuplicates(["_key"]).drop("_key"))
+    """``docs`` with one document of each near-duplicate group, the one with the smallest id.
+
+    Groups are told apart by their fingerprints, so documents without an id, or with one
+    that others have too, stay unless they are near-copies. A null id counts as the largest.
+    """
+    # The text is part of the key because ids may be null or repeated.
+    key = F.concat_ws("-", F.coalesce(F.sha2("text", 256), F.lit("")), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
+    keyed = docs.withColumn("_key", key)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key")).alias("first")
+    prints = keyed.select("doc_id", "_key", _fingerprint(shingle_words)("text").alias("bits"))
+    distinct = checkpointed(prints.groupBy("bits").agg(first))
+    linked = smallest_reachable(close_pairs(distinct.select("bits"), max_distance))
+    kept = (distinct.join(linked.withColumnRenamed("node", "bits"), "bits", "left")
+            .groupBy(F.coalesce("component", "bits")).agg(F.min("first").alias("first")).select("first._key"))
+    return keyed.dropDuplicates(["_key"]).join(kept, "_key", "left_semi").drop("_key")
 
 
 def _fingerprint(shingle_words: int):

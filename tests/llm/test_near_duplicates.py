@@ -78,3 +78,12 @@ def test_odd_documents(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id != 9) == [1, 3, 6]
     assert simhash.near_duplicates(docs.limit(0)).collect() == []
+
+
+def test_one_of_each_group_stays_whatever_the_ids(spark):
+    text = {name: " ".join(f"{name}{i}" for i in range(300)) for name in "abcdef"}
+    rows = [(None, text["a"]), (None, text["b"]), (None, text["b"]), (None, text["b"].upper()), (7, text["c"]),
+            (7, text["d"]), (7, text["d"]), (None, text["e"]), (8, text["e"]), (2, text["f"]), (7, text["f"]), (None, None)]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = sorted((r.text or "").lower()[:1] + str(r.doc_id) for r in kept)
+    assert got == ["None", "aNone", "bNone", "c7", "d7", "e8", "f2"]
