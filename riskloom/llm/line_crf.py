@@ -16,14 +16,16 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import ArrayType, BinaryType
 
 from riskloom.llm.sampling import balanced_sample, minimise
 
-#: Labelled rows that the field is fitted on, and the lines of each that take part: more
-#: than that are thinned out evenly. Scoring always uses every line.
+#: Labelled rows that the field is fitted on, and the lines of each that take part. Of a
+#: longer text, evenly spaced stretches of consecutive lines do, so that every step between
+#: lines is one that the text has. Scoring always uses every line.
 SAMPLE_ROWS = 2000
 SAMPLE_LINES = 50
+STRETCH_LINES = 10
 #: Documents that score lower are predicted to be bad.
 GOOD = 0.7
 #: Text that is turned into features at once, in bytes.
@@ -58,22 +60,25 @@ def fit_line_field(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     # The chosen labels are as few as the sample, so the texts stay where they are.
     known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     sample = known.select("quality", _features("text").alias("f")).toPandas()
-    x = [np.frombuffer(f, np.float32).reshape(-1, 3 * _OWN) for f in sample.f]
+    x = [np.frombuffer(f, np.float32).reshape(-1, 3 * _OWN) for stretches in sample.f for f in stretches]
     if not x:
         return LineField(np.zeros(3 * _OWN + 1), np.zeros((2, 2)), np.zeros(3 * _OWN), np.ones(3 * _OWN))
     lengths, x = np.array([len(f) for f in x]), np.concatenate(x)
     middle, spread = x.mean(0), x.std(0) + 1e-3
     x = np.c_[np.clip((x - middle) / spread, -5, 5), np.ones(len(x))]
-    good = np.repeat(sample.quality.to_numpy(float), lengths)
+    document = np.repeat(np.arange(len(sample)), sample.f.map(len))
+    quality = sample.quality.to_numpy(int)[document]
+    good = np.repeat(quality.astype(float), lengths)
     # Documents count alike, however many lines they have.
-    share = np.repeat(1 / lengths, lengths)
+    weight = 1 / np.bincount(document, weights=lengths)[document]
+    share = np.repeat(weight, lengths)
     order = _by_length(lengths)
-    same = np.diag(np.bincount(sample.quality.astype(int), weights=(lengths - 1) / lengths, minlength=2))
+    same = np.diag(np.bincount(quality, weights=(lengths - 1) * weight, minlength=2))
 
     def gradient(at):
         steps = at[-4:].reshape(2, 2)
         p, pairs = marginals(x @ at[:-4], lengths, steps, order, share)
-        return np.r_[x.T @ ((p - good) * share), (pairs - same).ravel()] / len(lengths) + 1e-4 * at
+        return np.r_[x.T @ ((p - good) * share), (pairs - same).ravel()] / len(sample) + 1e-4 * at
 
     at = minimise(gradient, np.zeros(x.shape[1] + 4), steps=300, rate=0.1)
     return LineField(at[:-4], at[-4:].reshape(2, 2), middle, spread)
@@ -188,12 +193,19 @@ def marginals(pull: np.ndarray, lengths: np.ndarray, steps: np.ndarray, order: t
     return p, pairs
 
 
-@F.pandas_udf(BinaryType())
+@F.pandas_udf(ArrayType(BinaryType()))
 def _features(texts: pd.Series) -> pd.Series:
+    """Line features of each text, one entry per stretch of consecutive lines."""
     out = []
     for text in texts:
-        x = line_features([text or ""])[0]
-        if len(x) > SAMPLE_LINES:
-            x = x[np.linspace(0, len(x) - 1, SAMPLE_LINES).astype(int)]
-        out.append(x.astype(np.float32).tobytes())
+        x = line_features([text or ""])[0].astype(np.float32)
+        out.append([x[lines].tobytes() for lines in _stretches(len(x))])
     return pd.Series(out, dtype=object)
+
+
+def _stretches(lines: int) -> list[slice]:
+    """The whole text, or stretches from its first line to its last when it is long."""
+    if lines <= SAMPLE_LINES:
+        return [slice(0, lines)]
+    begins = np.linspace(0, lines - STRETCH_LINES, SAMPLE_LINES // STRETCH_LINES).astype(int)
+    return [slice(b, b + STRETCH_LINES) for b in begins.tolist()]

@@ -75,3 +75,24 @@ def test_odd_texts_have_a_quality(spark):
     got = {r.doc_id: r.predicted for r in line_crf.score_quality(odd, field).collect()}
     assert got[4] == got[None] == 1 and got[5] == 0
     assert line_crf.score_quality(odd.limit(0), field).collect() == []
+
+
+def test_long_texts_are_learned_from_neighbouring_lines(spark, monkeypatch):
+    seen = []
+
+    def spy(pull, lengths, *rest):
+        seen.append(lengths)
+        return marginals(pull, lengths, *rest)
+
+    marginals = line_crf.marginals
+    monkeypatch.setattr(line_crf, "marginals", spy)
+    monkeypatch.setattr(line_crf, "minimise", lambda gradient, start, **_: start + 0 * gradient(start))
+    # Every line is longer than the one before, so a line's size tells its place.
+    text = "\n".join("x" * i for i in range(1, 201))
+    docs = spark.createDataFrame([(1, text, 1), (2, "short\ntext", 0)], "doc_id long, text string, quality int")
+    line_crf.fit_line_field(docs, docs, sample_rows=1000)
+    assert sorted(seen[0]) == [2, 10, 10, 10, 10, 10]
+    sizes = line_crf.line_features([text])[1]
+    begins = [s.start for s in line_crf._stretches(200)]
+    assert begins[0] == 0 and begins[-1] == 190
+    assert all((np.diff(sizes[s]) == 1).all() for s in line_crf._stretches(200))
