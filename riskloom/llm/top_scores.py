@@ -34,16 +34,16 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int = TOP, scale: int
     are null or empty, hold null or non-finite components or have no id take no part.
     Vectors of different lengths have no score. A query with fewer than ``k`` candidates
     gets them all. A repeated candidate row counts each time it occurs; repeated queries
-    are answered once. Other columns are ignored.
+    are answered once. Other columns are ignored. Fails if a score does not fit a long.
     """
     queries = _packed(queries.dropDuplicates(["vec_id"]), QUERY_BLOCK, scale)
     queries = checkpointed(queries.withColumn("block", F.monotonically_increasing_id()))
     candidates = checkpointed(_packed(vectors, CANDIDATE_BLOCK, scale))
     reach = (queries.agg(F.max("norm")).first()[0] or 0.0) * (candidates.agg(F.max("norm")).first()[0] or 0.0)
-    if reach >= 2.0 ** 53:
-        raise ValueError("scores exceed the range of exact arithmetic; choose a smaller scale")
+    # A little more than the norms say, as they are rounded, but no more than a long holds.
+    reach = min(int(min(reach * (1 + 1e-9), 2.0 ** 63)), 2 ** 63 - 2)
     # Every k-th score lies in a range from its query's ``low``; BINS bins split the range.
-    low, step = -int(reach) - 1, 1
+    low, step = -reach - 1, 1
     while step * BINS < 2 * reach + 3:
         step *= BINS
     queries = queries.withColumn("lows", F.array_repeat(F.lit(low).cast("long"), F.col("size")))
@@ -110,8 +110,7 @@ def _score_blocks(queries: DataFrame, candidates: DataFrame, work, schema: str)
             for pair in batch[batch.dims == batch.other_dims].itertuples():
                 query_ids, ids = np.frombuffer(pair.query_ids, np.int64), np.frombuffer(pair.ids, np.int64)
                 a, b = (np.frombuffer(units).reshape(-1, pair.dims) for units in (pair.query_units, pair.units))
-                scores = (a @ b.T).astype(np.int64)
-                scores[query_ids[:, None] == ids] = NEVER
+                scores = _products(a, b, query_ids[:, None] == ids)
                 yield work(pair.block, query_ids, ids, scores, np.asarray(pair.lows)[:, None])
 
     left = queries.select("block", "lows", "dims", F.col("ids").alias("query_ids"), F.col("units").alias("query_units"))
@@ -119,6 +118,22 @@ def _score_blocks(queries: DataFrame, candidates: DataFrame, work, schema: str)
     return left.crossJoin(right).mapInPandas(score, schema)
 
 
+def _products(a: np.ndarray, b: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Exact inner products of the rows of ``a`` and ``b``; ``NEVER`` where ``own`` is set."""
+    near, norms = a @ b.T, [np.sqrt((x ** 2).sum(1)) for x in (a, b)]
+    largest = norms[0].max() * norms[1].max()
+    if largest < 2.0 ** 53:
+        scores = near.astype(np.int64)
+    else:  # doubles would round; integers are exact unless they wrap around, which the doubles show
+        scores = a.astype(np.int64) @ b.T.astype(np.int64)
+        beyond = ((np.abs(scores - near) >= 2.0 ** 62) | (np.outer(*norms) >= 2.0 ** 100)
+                  | (np.maximum.outer(*norms) >= 2.0 ** 63))
+        if (beyond & ~own).any():
+            raise ValueError("a score exceeds the range of a long; choose a smaller scale")
+    scores[own] = NEVER
+    return scores
+
+
 def _best(scores: np.ndarray, lows: np.ndarray, k: int) -> np.ndarray:
     """Where a score reaches its query's ``low`` and the k-th best of this block.
 
@@ -133,7 +148,9 @@ def _histogram(k: int, step: int):
     def count(block, query_ids, ids, scores, lows):
         query, at = np.nonzero(_best(scores, lows, k))
         low = lows[query, 0]
-        edges = low + np.minimum((scores[query, at] - low) // step, BINS) * step
+        # Two longs can be further apart than a signed one holds.
+        above = (scores[query, at] - low).view(np.uint64) // np.uint64(step)
+        edges = low + (np.minimum(above, np.uint64(BINS)) * np.uint64(step)).view(np.int64)
         bins, n = np.unique(np.stack([query, edges]), axis=1, return_counts=True)
         return pd.DataFrame({"block": block, "query": bins[0].astype(np.int32), "edge": bins[1], "n": n})
 

@@ -28,3 +28,17 @@ def test_equals_sorting_all_scores(spark, monkeypatch, spread):
 def test_no_vectors(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert ts.top_scores(none, none).collect() == []
+
+
+@pytest.mark.parametrize("size", [1e6, 1e9, 1e13])
+def test_one_huge_vector_leaves_all_scores_exact(spark, size):
+    rng = np.random.default_rng(1)
+    rows = [(i, rng.normal(size=4).tolist()) for i in range(40)] + [(40, [size, -size / 3, 1.0, size / 7])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = sorted(map(tuple, ts.top_scores(vectors, vectors.where("vec_id % 10 = 0")).collect()))
+    units = {i: [math.floor(256 * v) for v in x] for i, x in rows}
+    expected = []
+    for q in range(0, 41, 10):
+        scores = sorted((-sum(a * b for a, b in zip(units[q], x)), i) for i, x in units.items() if i != q)
+        expected += [(q, rank, i, -s) for rank, (s, i) in enumerate(scores[:5], 1)]
+    assert got == sorted(expected)
