@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import (decontamination, language, line_crf, line_runs, mixing, simhash, token_counts,
-                          top_scores)
+from riskloom.llm import (decontamination, language, line_crf, line_runs, mixing, quality_rules, simhash,
+                          token_counts, top_scores)
 
 TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
@@ -88,3 +88,11 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents").select("doc_id", "text")
     field = quality_field(docs, table(spark, root, "labels"))
     return line_crf.score_quality(docs, field).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """What the quality rules measure in every document, which of them fail, and whether it is kept."""
+    ledger = quality_rules.rule_ledger(table(spark, root, "documents"))
+    return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         (~quality_rules.passes("base")).alias("base_failed"), quality_rules.passes("v2").alias("kept"),
+                         "failures")
