@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import (decontamination, language, line_crf, line_runs, mixing, quality_rules, simhash,
-                          token_counts, top_scores)
+from riskloom.llm import (decontamination, language, line_crf, line_runs, manifest, mixing, quality_rules,
+                          simhash, token_counts, top_scores)
 
 TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
@@ -96,3 +96,20 @@ def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          (~quality_rules.passes("base")).alias("base_failed"), quality_rules.passes("v2").alias("kept"),
                          "failures")
+
+
+def verified_documents(docs: DataFrame, stated_n_chars: str = "n_chars") -> DataFrame:
+    """The hash tree over all documents, and whether a copy of each belongs to it.
+
+    The copy of a document has the length that the column ``stated_n_chars`` gives and is
+    equal otherwise. ``folded_root`` is what follows from the copy and the document's proof.
+    """
+    leaf = lambda n_chars: manifest.leaf_hash("doc_id", "source", "lang", n_chars, "text")
+    differs = ~F.col(stated_n_chars).eqNullSafe(F.col("n_chars"))
+    proofs = manifest.inclusion_proofs(docs.select(
+        F.col("lang").alias("group"), F.col("doc_id").alias("id"), leaf("n_chars").alias("leaf"),
+        F.when(differs, leaf(stated_n_chars)).alias("other_leaf")))
+    return proofs.select(
+        F.col("id").alias("doc_id"), "leaf", "subroot", "root", manifest.siblings_digest("proof").alias("proof_sha256"),
+        manifest.fold(F.coalesce("other_leaf", "leaf"), F.col("proof")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
