@@ -47,6 +47,25 @@ def repaired_turns(turns: DataFrame) -> DataFrame:
     a null or empty role fits nowhere. Null ids form one conversation. A conversation's
     rows stay together and in order. Other columns are ignored.
     """
+    return _judged(turns).mapInArrow(
+        _repair, f"conv_id {dict(turns.dtypes)['conv_id']}, position long, edit string, role string, text string, "
+                 f"report struct<{_REPORT}>")
+
+
+def repair_reports(turns: DataFrame) -> DataFrame:
+    """``(conv_id, <report>, repaired_sha256)`` per conversation, for the same repair.
+
+    The hash covers the repaired turns as ``role:text`` lines. The turns themselves are
+    hashed as they are repaired and not kept.
+    """
+    return _judged(turns).mapInArrow(
+        lambda batches: _digests(_repair(batches)),
+        f"conv_id {dict(turns.dtypes)['conv_id']}, report struct<{_REPORT}>, repaired_sha256 string").select(
+        "conv_id", "report.*", "repaired_sha256")
+
+
+def _judged(turns: DataFrame) -> DataFrame:
+    """Every turn twice, in order: its first letter and fault, then its role and text."""
     own = turns.select("conv_id", "turn", "role", "text").repartition("conv_id")
     same = Window.partitionBy("conv_id", "role", "text").orderBy("turn")
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text", "copy")
@@ -61,19 +80,7 @@ def repaired_turns(turns: DataFrame) -> DataFrame:
              .sortWithinPartitions("conv_id", "apply", "place"))
     ready = F.col("apply")
     return twice.select("conv_id", "apply", "turn", "initial", "fault", F.when(ready, F.col("role")).alias("role"),
-                        F.when(ready, F.col("text")).alias("text")).mapInArrow(
-        _repair, f"conv_id {dict(turns.dtypes)['conv_id']}, position long, edit string, role string, text string, "
-                 f"report struct<{_REPORT}>")
-
-
-def repair_reports(repaired: DataFrame) -> DataFrame:
-    """``(conv_id, <report>, repaired_sha256)`` per conversation from :func:`repaired_turns`.
-
-    The hash covers the repaired turns as ``role:text`` lines. The rows of a conversation
-    must lie together and in order, as they come from the repair.
-    """
-    return repaired.mapInArrow(_digests, repaired.select("conv_id", "report").schema.add("repaired_sha256", "string")).select(
-        "conv_id", "report.*", "repaired_sha256")
+                        F.when(ready, F.col("text")).alias("text"))
 
 
 def cheapest_edits(initials: str, faults: str) -> tuple[int, str]:

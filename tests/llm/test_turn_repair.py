@@ -60,8 +60,8 @@ def test_turns_are_repaired_and_reported(spark):
                       None: (0, 1, 0, 0, 1, 4, "DD")}
     assert [(r.position, r.edit, r.role, r.text) for r in got if r.conv_id == 2 and r.position] == [
         (1, "K", "user", "A?"), (2, "R", "assistant", "C!")]
-    summary = {r.conv_id: r for r in turn_repair.repair_reports(repaired).collect()}
+    summary = {r.conv_id: r for r in turn_repair.repair_reports(turns).collect()}
     assert len(summary) == 5 and summary[4].audit == "K" * 30_000 and summary[4].cost == 0
     assert summary[1].repaired_sha256 == hashlib.sha256(b"system:Hi.\nuser:A?\nassistant:B. \n").hexdigest()
     assert summary[3].repaired_sha256 == hashlib.sha256(b"").hexdigest()
-    assert turn_repair.repair_reports(turn_repair.repaired_turns(turns.limit(0))).collect() == []
+    assert turn_repair.repair_reports(turns.limit(0)).collect() == []
