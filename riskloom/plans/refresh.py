@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from riskloom import schemas
 from riskloom.operators import audits, intake, kpis
@@ -131,51 +130,34 @@ def _not_in(rows: DataFrame, held: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 CURRENT_SCORES = "current_scores"
-# Hash buckets of loan_id in the current-scores table; a merge rewrites only the
-# buckets its batch touches.
-MERGE_BUCKETS = 64
-_BUCKET = "key_bucket"
-CURRENT_SCORES_SCHEMA = T.StructType(schemas.RISK_SCORES.fields
-                                     + [T.StructField(_BUCKET, T.IntegerType())])
 
 
-def _loan_bucket(buckets: int = MERGE_BUCKETS) -> "F.Column":
-    return F.pmod(F.xxhash64(F.col("loan_id")), F.lit(buckets)).cast("int")
-
-
-def merge_scores(store: TableStore, updates: DataFrame, target: str = CURRENT_SCORES,
-                 buckets: int = MERGE_BUCKETS) -> None:
+def merge_scores(store: TableStore, updates: DataFrame, target: str = CURRENT_SCORES) -> None:
     """Upsert score rows into ``target`` keyed by ``loan_id``: a newer score replaces
     the held one; at equal time the higher probability (NULL lowest), then the greater
-    tier wins. Replaying a batch changes nothing.
+    tier wins. Replaying a batch changes nothing, and a merge that is stopped leaves the
+    held scores as they were.
 
-    Only the loan-id buckets present in the batch are read (partition pruning),
-    merged and rewritten. Size ``buckets`` so a bucket is a few hundred MB; it must
-    stay the same for the life of the table."""
-    batch = updates.select(*schemas.SCORE_COLUMNS).withColumn(_BUCKET, _loan_bucket(buckets))
-    touched = sorted(r[_BUCKET] for r in batch.select(_BUCKET).distinct().collect())
-    if not touched:
-        return
-    held = (store.read(target, CURRENT_SCORES_SCHEMA).where(F.col(_BUCKET).isin(touched))
-            .select(*schemas.SCORE_COLUMNS))
-    merged = audits.latest_score_per_loan(held.unionByName(batch.drop(_BUCKET)))
-    store.overwrite_partitions(target, merged.withColumn(_BUCKET, _loan_bucket(buckets)), [_BUCKET])
+    Every merge writes the table anew, so gather small updates into large batches."""
+    held = store.read(target, schemas.RISK_SCORES)
+    store.overwrite(target, audits.latest_score_per_loan(held.unionByName(updates.select(*schemas.SCORE_COLUMNS))))
 
 
 def current_scores(store: TableStore, target: str = CURRENT_SCORES) -> DataFrame:
-    return store.read(target, CURRENT_SCORES_SCHEMA).drop(_BUCKET)
+    return store.read(target, schemas.RISK_SCORES)
 
 
-def merge_scores_upsert(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
-    """Apply the stored score rows as update batches, one per scoring day in time
+def merge_scores_upsert(spark: SparkSession, root: str, store_root: str | None = None,
+                        period: str = "quarter") -> DataFrame:
+    """Apply the stored score rows as update batches, one per ``period`` of scoring in time
     order, to an initially empty current-scores table; returns that table."""
     store = TableStore(spark, store_root or run_folder(spark, "merge-scores"))
     scores = tables.risk_scores(spark, root)
-    days = [r["day"] for r in scores.select(F.date_trunc("day", "scored_at").alias("day"))
-            .distinct().orderBy("day").collect()]
-    for day, following in zip(days, [*days[1:], None]):
-        # Ranges of the stored column, so that the scan skips other days' row groups.
-        batch = scores.where(F.col("scored_at") >= F.lit(day))
+    starts = [r["start"] for r in scores.select(F.date_trunc(period, "scored_at").alias("start"))
+              .distinct().orderBy("start").collect()]
+    for start, following in zip(starts, [*starts[1:], None]):
+        # Ranges of the stored column, so that the scan skips other periods' row groups.
+        batch = scores.where(F.col("scored_at") >= F.lit(start))
         merge_scores(store, batch if following is None else batch.where(F.col("scored_at") < F.lit(following)))
     return current_scores(store)
 

@@ -65,8 +65,8 @@ def count_batch(batch: DataFrame, batch_id: int, store: TableStore) -> None:
     """Store what one micro-batch adds to the counts of each business date.
 
     A line counts when it lands first. All copies of a line carry the same landing time,
-    so earlier ones are in the ledger under the landing dates of this batch. Both tables
-    keep a partition per batch, which a repeated batch replaces.
+    so earlier ones are in the ledger under the landing dates of this batch. A repeated
+    batch adds the same rows again, which :func:`intake_counts` takes once.
     """
     lines = batch.withColumn("landed_on", F.to_date("landed_at"))
     dates = [r[0] for r in lines.select("landed_on").distinct().collect()]
@@ -82,9 +82,8 @@ def count_batch(batch: DataFrame, batch_id: int, store: TableStore) -> None:
               .unionByName(first.select(day, *one(False, True, valid, defaulted)))
               .groupBy("business_date").agg(*[F.sum(c).alias(c) for c in COUNTS]))
     number = F.lit(batch_id).cast("bigint")
-    store.overwrite_partitions(INTAKE_COUNTS, counts.withColumn(BATCH, number), [BATCH])
-    store.overwrite_partitions(INTAKE_LEDGER, first.select(*intake.LINE_KEY, "landed_on", number.alias(BATCH)),
-                               ["landed_on", BATCH])
+    store.append(INTAKE_COUNTS, counts.withColumn(BATCH, number))
+    store.append(INTAKE_LEDGER, first.select(*intake.LINE_KEY, "landed_on", number.alias(BATCH)))
 
 
 def start_intake_counts(spark: SparkSession, landing_dir: str, store: TableStore, checkpoint: str,
@@ -99,5 +98,5 @@ def start_intake_counts(spark: SparkSession, landing_dir: str, store: TableStore
 
 def intake_counts(store: TableStore) -> DataFrame:
     """Current totals per business date (NULL date its own group)."""
-    return (store.read(INTAKE_COUNTS, COUNTS_SCHEMA).groupBy("business_date")
+    return (store.read(INTAKE_COUNTS, COUNTS_SCHEMA).dropDuplicates(["business_date", BATCH]).groupBy("business_date")
             .agg(*[F.sum(c).alias(c) for c in COUNTS]))
