@@ -16,7 +16,7 @@ from riskloom.functions import columns as C
 from riskloom.operators.intake import null_counts
 
 
-def _latest_key() -> "F.Column":
+def latest_key() -> "F.Column":
     # Greatest scored_at, then highest probability (NULL lowest), then greatest tier.
     return F.struct(F.col("scored_at").alias("k1"), F.col("default_probability").alias("k2"),
                     F.col("risk_tier").alias("k3"))
@@ -24,13 +24,33 @@ def _latest_key() -> "F.Column":
 
 def latest_score_per_loan(scores: DataFrame) -> DataFrame:
     """One current score row per ``loan_id`` (orphans included)."""
-    best = scores.groupBy("loan_id").agg(F.max(_latest_key()).alias("_k"))
+    best = scores.groupBy("loan_id").agg(F.max(latest_key()).alias("_k"))
     return best.select("loan_id",
                        F.col("_k.k2").alias("default_probability"),
                        F.col("_k.k3").alias("risk_tier"),
                        F.col("_k.k1").alias("scored_at"))
 
 
+def score_verdicts(scores: DataFrame, loans: DataFrame) -> DataFrame:
+    """Every score row with its ``verdict`` for publication.
+
+    A row is an ``orphan`` without its loan, has the ``wrong_tier`` for its probability,
+    is ``published`` as its loan's latest remaining score, or ``superseded``. Of exact
+    repeats, which are counted before anything is joined, one at most is published.
+    """
+    distinct = scores.groupBy(*schemas.SCORE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    known = loans.select("loan_id", F.lit(True).alias("known")).distinct()
+    judged = distinct.join(known, "loan_id", "left")
+    usable = F.col("known").isNotNull() & tier_possible()
+    latest = judged.where(usable).groupBy("loan_id").agg(F.max(latest_key()).alias("latest"))
+    first = (F.col("copy") == 1) & latest_key().eqNullSafe(F.col("latest"))
+    verdict = (F.when(F.col("known").isNull(), "orphan").when(~tier_possible(), "wrong_tier")
+               .when(first, "published").otherwise("superseded"))
+    return (judged.join(latest, "loan_id", "left")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
+            .select(*schemas.SCORE_COLUMNS, verdict.alias("verdict")))
+
+
 def tier_migration(scores: DataFrame) -> DataFrame:
     """Tier moves between the first and the latest scoring run of rescored loans."""
     micros = F.unix_micros("scored_at")
@@ -95,9 +115,8 @@ def score_coverage_audit(loans: DataFrame, scores: DataFrame) -> DataFrame:
         "loan_id").where(F.col("issue").isNotNull())
 
 
-def tier_consistency_audit(scores: DataFrame, low: float = C.LOW_CUT,
-                           high: float = C.HIGH_CUT) -> DataFrame:
-    """Score rows whose tier cannot come from their stored (rounded) probability."""
+def tier_possible(low: float = C.LOW_CUT, high: float = C.HIGH_CUT) -> "F.Column":
+    """Whether a score row's tier can come from its stored (rounded) probability."""
     p = F.col("default_probability")
     t = F.col("risk_tier")
     lo, hi = F.lit(low).cast("decimal(5,4)"), F.lit(high).cast("decimal(5,4)")
@@ -107,8 +126,14 @@ def tier_consistency_audit(scores: DataFrame, low: float = C.LOW_CUT,
                .when(p < hi, t == C.TIER_MEDIUM)
                .when(p == hi, t.isin(C.TIER_MEDIUM, C.TIER_HIGH))
                .otherwise(t == C.TIER_HIGH))
-    return (scores.where(~F.coalesce(allowed, F.lit(False)))
-            .withColumn("expected_tier", C.risk_tier(p, low, high)))
+    return F.coalesce(allowed, F.lit(False))
+
+
+def tier_consistency_audit(scores: DataFrame, low: float = C.LOW_CUT,
+                           high: float = C.HIGH_CUT) -> DataFrame:
+    """Score rows whose tier cannot come from their stored (rounded) probability."""
+    return (scores.where(~tier_possible(low, high))
+            .withColumn("expected_tier", C.risk_tier("default_probability", low, high)))
 
 
 def verify_loans_load(loans: DataFrame) -> DataFrame:

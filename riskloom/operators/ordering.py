@@ -7,11 +7,11 @@ tasks), sorted inside each partition and tagged with their index in it. The per
 partition counts -- one row per partition, a size fixed by the partition count --
 give each partition's starting offset, which is broadcast back.
 
-The tagged rows are persisted (memory, spilling to disk) before they are counted
-and joined, so both uses read the same rows. Recomputing a lost partition is
-deterministic: the range bounds are fixed once per exchange, a partition always
-receives the same key range, and the sort on a unique key fixes the order, so a
-retried task on another executor reproduces exactly the same ids.
+The tagged rows are written to the shared folder before they are counted and joined,
+so both uses read the same rows and nothing stays cached. A job that can free them itself
+has them persisted instead. Recomputing a lost partition is then deterministic: the range
+bounds are fixed once per exchange, a partition always receives the same key range, and
+the sort on a unique key fixes the order, so a retried task reproduces the same ids.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.session import stored
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -29,8 +30,8 @@ def dense_positions(df: DataFrame, order_by: list[str], partition_by: list[str]
                     cached: list | None = None) -> DataFrame:
     """Add ``position``: 1-based rank of each row by ``order_by`` within ``partition_by``.
 
-    The persisted intermediate is appended to ``cached`` when given, so a job can
-    ``unpersist`` it once it has written the result.
+    With a list as ``cached``, the intermediate rows are persisted and added to it, for
+    the job to ``unpersist`` once it has written the result.
 
     The ordering key must be unique within each ``partition_by`` group (ties get
     distinct but arbitrary positions otherwise).
@@ -44,8 +45,10 @@ def dense_positions(df: DataFrame, order_by: list[str], partition_by: list[str]
               .sortWithinPartitions(*keys)
               .withColumn("_rid", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright("_rid", _ROW_BITS)))
-    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
-    if cached is not None:
+    if cached is None:
+        tagged = stored(tagged, "numbering")
+    else:
+        tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(tagged)
 
     group = ["_part"] + partition_by

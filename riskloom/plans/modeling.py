@@ -37,9 +37,9 @@ _FITS_KEPT = 2
 
 def fitted_models(spark: SparkSession, root: str) -> models.FittedModels:
     """Both models fitted on the loan book in ``root``; reused while its files are
-    unchanged (keyed by path, size and modification time of every input file)."""
+    unchanged."""
     loans = T.loans(spark, root)
-    key = (spark.sparkContext.applicationId, T.snapshot(spark, loans))
+    key = (spark.sparkContext.applicationId, T.snapshot(loans))
     if key not in _FITS:
         while len(_FITS) >= _FITS_KEPT:
             _release(_FITS.pop(next(iter(_FITS))))

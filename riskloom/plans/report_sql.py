@@ -366,7 +366,25 @@ SELECT run_date, CAST(n AS BIGINT) AS score_rows,
 FROM d
 """
 
+PORTFOLIO_ON_PAST_DATES = f"""
+WITH at_once AS (
+  SELECT loan_id, default_probability, risk_tier, scored_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY loan_id, scored_at
+           ORDER BY default_probability DESC NULLS LAST, risk_tier DESC) AS rn
+    FROM risk_scores WHERE loan_id IN (SELECT loan_id FROM loans)) t WHERE rn = 1),
+periods AS (
+  SELECT *, CAST(scored_at AS DATE) AS starts,
+         CAST(lead(scored_at) OVER (PARTITION BY loan_id ORDER BY scored_at) AS DATE) AS ends FROM at_once),
+dates AS (SELECT DISTINCT starts AS as_of FROM periods)
+SELECT d.as_of, r.risk_tier, CAST(count(*) AS BIGINT) AS total_loans, {_EXPOSURE} AS total_exposure,
+       CAST({_DEFAULTS} AS BIGINT) AS total_defaults,
+       {_rate(_DEFAULTS, 'count(*)')} AS default_rate_pct, {_PROB_PCT} AS avg_default_prob_pct
+FROM dates d JOIN periods r ON r.starts <= d.as_of AND (r.ends IS NULL OR r.ends > d.as_of)
+JOIN loans l ON l.loan_id = r.loan_id GROUP BY d.as_of, r.risk_tier
+"""
+
 REPORT_SQL = {
+    "portfolio_on_past_dates": PORTFOLIO_ON_PAST_DATES,
     "portfolio_overview": PORTFOLIO_OVERVIEW,
     "risk_tier_summary": RISK_TIER_SUMMARY,
     "default_by_purpose": DEFAULT_BY_PURPOSE,
@@ -401,3 +419,38 @@ REPORT_SQL = {
     "calibration_by_score_band": CALIBRATION_BY_SCORE_BAND,
     "score_drift_by_run": SCORE_DRIFT_BY_RUN,
 }
+
+SCORE_VERDICTS = """
+WITH judged AS (
+  SELECT r.*, r.loan_id IN (SELECT loan_id FROM loans) AS known,
+         coalesce(CASE WHEN default_probability IS NULL THEN risk_tier = 'High'
+                       WHEN default_probability < 0.25 THEN risk_tier = 'Low'
+                       WHEN default_probability = 0.25 THEN risk_tier IN ('Low', 'Medium')
+                       WHEN default_probability < 0.5 THEN risk_tier = 'Medium'
+                       WHEN default_probability = 0.5 THEN risk_tier IN ('Medium', 'High')
+                       ELSE risk_tier = 'High' END, false) AS possible
+  FROM risk_scores r)
+SELECT loan_id, default_probability, risk_tier, scored_at,
+       CASE WHEN NOT known THEN 'orphan' WHEN NOT possible THEN 'wrong_tier'
+            WHEN row_number() OVER (PARTITION BY loan_id, known AND possible
+                 ORDER BY scored_at DESC, default_probability DESC NULLS LAST, risk_tier DESC) = 1 THEN 'published'
+            ELSE 'superseded' END AS verdict
+FROM judged
+"""
+
+_CURRENT_PAIRS = f"""
+(SELECT * FROM loans QUALIFY row_number() OVER (PARTITION BY member_id ORDER BY loan_id DESC) = 1) l
+JOIN ({_LATEST}) r ON l.loan_id = r.loan_id"""
+
+
+def _segment_kpis(kind: str, column: str) -> str:
+    return f"""
+SELECT '{kind}' AS segment_type, CAST({column} AS VARCHAR) AS segment, CAST(count(*) AS BIGINT) AS total_loans,
+       {_EXPOSURE} AS total_exposure, CAST({_DEFAULTS} AS BIGINT) AS total_defaults,
+       {_rate(_DEFAULTS, 'count(*)')} AS default_rate_pct, {_PROB_PCT} AS avg_default_prob_pct
+FROM {_CURRENT_PAIRS} GROUP BY {column}"""
+
+
+RUNNING_KPIS = "\nUNION ALL".join([
+    _segment_kpis("portfolio", "NULL"), _segment_kpis("risk_tier", "r.risk_tier"), _segment_kpis("purpose", "l.purpose"),
+    _segment_kpis("employment_length", "l.employment_length")])

@@ -28,7 +28,7 @@ LINEAGE = T.StructType([
 LOANS_WITH_LINEAGE = T.StructType(schemas.LOANS.fields + LINEAGE.fields)
 
 #: What the tables are bucketed by, and into how many parts; both stay for a table's life.
-BUCKET_KEYS = {name: "loan_id" for name in ("loans", "risk_scores", "current_scores", "published_scores")}
+BUCKET_KEYS = {name: "loan_id" for name in ("loans", "risk_scores", "current_scores", "published_scores", "score_history")}
 BUCKETS = 16
 
 

@@ -23,17 +23,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
-def snapshot(spark: SparkSession, df: DataFrame) -> tuple:
-    """Identity of the files a DataFrame scans: (path, length, modification time)
-    for each input file. Changes whenever a file is added, replaced or rewritten."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for f in sorted(df.inputFiles()):
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        out.append((f, int(status.getLen()), int(status.getModificationTime())))
-    return tuple(out)
+def snapshot(df: DataFrame) -> tuple[int, int]:
+    """Identity of the files a DataFrame scans: their number and a hash of their paths, sizes
+    and modification times. Changes whenever a file is added, replaced or rewritten."""
+    files = df.select(*[F.col(f"_metadata.file_{f}") for f in ("path", "size", "modification_time")]).distinct()
+    return tuple(files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first())
 
 
 def applicant_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -88,13 +88,11 @@ def start_scoring(spark: SparkSession, landing_dir: str, model, encoding: DataFr
                   store: TableStore, checkpoint: str, available_now: bool = True,
                   max_files_per_trigger: int = 1) -> StreamingQuery:
     """Score each micro-batch of appended loans with ``model`` and store the scores."""
-    enc = encoding.cache()
-
     def score(df: DataFrame, batch_id: int) -> None:
         first, last = df.agg(F.min("loan_id"), F.max("loan_id")).first()
         scored = store.read("risk_scores").where(F.col("loan_id").between(first, last)).select("loan_id")
         new = df.join(scored, "loan_id", "left_anti").select(*df.columns)
-        store.append("risk_scores", models.score_all(model, new, enc, as_of=dt.datetime.now(dt.timezone.utc)))
+        store.append("risk_scores", models.score_all(model, new, encoding, as_of=dt.datetime.now(dt.timezone.utc)))
 
     writer = (appended_loans(spark, landing_dir, max_files_per_trigger).writeStream
               .foreachBatch(score).option("checkpointLocation", checkpoint))

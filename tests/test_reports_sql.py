@@ -5,7 +5,7 @@ import os
 import pytest
 
 from oracle import compare, duckdb_rows
-from riskloom.plans import (intake, intake_sql, modeling, modeling_sql, refresh, refresh_sql,
+from riskloom.plans import (intake, intake_sql, modeling, modeling_sql, publishing, refresh, refresh_sql,
                             report_sql, reports)
 
 ORDERED = {"tier_distribution", "score_calibration_check"}
@@ -14,7 +14,7 @@ CASES = sorted({**report_sql.REPORT_SQL, **intake_sql.INTAKE_SQL, **modeling_sql
 
 
 def _plan(name):
-    for module in (reports, intake, modeling, refresh):
+    for module in (reports, intake, modeling, refresh, publishing):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
