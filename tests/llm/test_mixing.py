@@ -24,7 +24,7 @@ def targets(sizes, weights=(5, 2, 1)):
 
 
 def test_sources_meet_their_targets_to_the_word(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "RANGE_ROWS", 7)
+    monkeypatch.setattr(mixing, "SPLIT_BITS", 32)
     rows = [(i, " ".join(["w"] * (i * 37 % 90)) + "\n", s, "x")
             for i, s in enumerate((["big"] * 40 + ["b", "a", None, "é", "Z", ""]) * 9)]
     rows += [(9000, None, "a", "x"), (9001, "", "none", "x"), (0, "w " * 5, "big", "x"), (None, "w " * 5, "b", "x")]
@@ -59,3 +59,16 @@ def test_no_documents_and_no_words(spark):
     docs = spark.createDataFrame([(1, None, None), (2, " ", "a")], "doc_id long, text string, source string")
     assert {(r.doc_id, r.taken, r.target) for r in mixing.word_takes(docs).collect()} == {(1, 0, 0.0), (2, 0, 0.0)}
     assert mixing.mixed_documents(docs).collect() == [] == mixing.word_takes(docs.limit(0)).collect()
+
+
+def test_null_repeated_and_shared_ids_do_not_multiply_documents(spark):
+    rows = [(None if i % 2 else i, f"w{i} " * (i % 9), "ab"[i % 2]) for i in range(100)]
+    rows += [(7, "the same row again", "a")] * 20 + [(8, f"one id {i}", "b") for i in range(20)]
+    docs = spark.createDataFrame([(*r, 1, "x", 2, 3) for r in rows],
+                                 "doc_id long, text string, source string, _id int, size string, taken int, `a.b` int")
+    mix = mixing.mixed_documents(docs)
+    assert mix.columns == docs.columns + ["epoch"]
+    held = sum(len(WORD.findall(r.text)) for r in mix.collect())
+    taken = sum(r.taken for r in mixing.word_takes(docs).collect())
+    assert held == taken
+    assert abs(taken - 1.5 * sum(len(WORD.findall(t)) for _, t, _ in rows)) <= 40
