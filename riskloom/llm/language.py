@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from riskloom.llm.columns import beside
 from riskloom.llm.sampling import balanced_sample, minimise
 
 UNDETERMINED = "und"
@@ -72,10 +73,9 @@ def identify(docs: DataFrame, model: LanguageModel, clear: float = CLEAR) -> Dat
         return pd.DataFrame([decode(t, model, clear) for t in texts],
                             columns=["lang_pred", "score", "runner_up", "ambiguous"])
 
-    names = ["lang_pred", "score", "runner_up", "ambiguous"]
-    found = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
-    return (docs.drop(*names).withColumn("_found", predict(found))
-            .select("*", *(F.col(f"_found.{name}") for name in names)).drop("_found"))
+    lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
+    return beside(docs, lambda own: own.withColumn("found", predict(lettered)).select("*", "found.*"),
+                  ["lang_pred", "score", "runner_up", "ambiguous"])
 
 
 def decode(text: str | None, model: LanguageModel, clear: float) -> tuple:
@@ -93,21 +93,19 @@ def decode(text: str | None, model: LanguageModel, clear: float) -> tuple:
 def codewords(languages: int) -> np.ndarray:
     """A row of -1 and 1 per language; every column splits the languages in another way.
 
-    Few languages get all splits there are; more get the random code, of 64, whose
-    closest rows differ most.
+    Columns are drawn at random, and of 64 codes the one whose closest rows differ most is
+    taken. Its length grows with the logarithm of the number of languages.
     """
     if languages < 2:
         return np.zeros((languages, 0))
-    if languages <= 6:
-        splits = np.arange(1, 1 << (languages - 1))
-        return np.where(splits >> np.arange(languages)[:, None] & 1, 1.0, -1.0)
-    bits, random, best = int(np.ceil(10 * np.log2(languages))), np.random.default_rng(0), None
+    bits, random = int(np.ceil(10 * np.log2(languages))), np.random.default_rng(0)
+    codes = []
     for _ in range(64):
-        code = random.choice([-1.0, 1.0], (languages, bits))
-        agree = (code @ code.T - np.eye(languages) * 2 * bits).max()
-        if best is None or agree < best[0]:
-            best = agree, code
-    return best[1]
+        # A column that is the same for all languages would tell nothing.
+        code = random.choice([-1.0, 1.0], (languages, 4 * bits))
+        code = code[:, np.abs(code.sum(0)) < languages][:, :bits]
+        codes.append(((code @ code.T - np.eye(languages) * 2 * bits).max(), len(codes), code))
+    return min(codes)[2]
 
 
 def profile(text: str) -> np.ndarray:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
+from riskloom.llm.columns import beside
 from riskloom.llm.sampling import balanced_sample, minimise
 
 #: Labelled rows that the field is fitted on, and the lines of each that take part. Of a
@@ -94,8 +95,8 @@ def score_quality(docs: DataFrame, field: LineField, good: float = GOOD) -> Data
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(document_scores(texts.fillna("").tolist(), field))
 
-    return (docs.drop("score", "predicted").withColumn("score", score("text"))
-            .withColumn("predicted", (F.col("score") >= good).cast("int")))
+    return beside(docs, lambda own: own.withColumn("score", score("text")).withColumn(
+        "predicted", (F.col("score") >= good).cast("int")), ["score", "predicted"])
 
 
 def document_scores(texts: list[str], field: LineField) -> np.ndarray:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskloom.llm.columns import beside
 from riskloom.session import checkpointed, stored
 
 #: A run shorter than this is no passage: headings, sign-offs and licence lines stay.
@@ -40,6 +41,10 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> Dat
     empty texts are returned as they are. Rows with equal ``doc_id`` and ``text`` are the
     same document, not copies. Columns named ``n_lines`` or ``n_removed`` are replaced.
     """
+    return beside(docs, lambda own: _without_runs(own, min_words), ["n_lines", "n_removed"])
+
+
+def _without_runs(docs: DataFrame, min_words: int) -> DataFrame:
     found = repeated_stretches(docs, min_words)
     spans = (found.groupBy(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
              .agg(F.collect_list(F.struct("first", "last")).alias("_spans")))
@@ -50,9 +55,7 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> Dat
         "_cut", F.when(F.col("_spans").isNotNull(), cut))
     return (joined.withColumn("n_lines", lines("text"))
             .withColumn("n_removed", F.coalesce(F.col("_cut.n_removed"), F.lit(0)))
-            .withColumn("text", F.coalesce(F.col("_cut.text"), F.col("text")))
-            .select(*[c for c in docs.columns if c not in ("n_lines", "n_removed")],
-                    "n_lines", "n_removed"))
+            .withColumn("text", F.coalesce(F.col("_cut.text"), F.col("text"))))
 
 
 def repeated_stretches(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:

@@ -64,12 +64,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 
 def canonical_url(url: Column) -> Column:
-    """Scheme dropped, host in lower case without ``www.`` and default port, no fragment, no trailing slash."""
+    """Scheme dropped, host in lower case without ``www.`` and default port, no fragment, no slash at the end of the path."""
     bare = F.regexp_replace(F.regexp_replace(F.trim(url), r"^[A-Za-z][A-Za-z0-9+.-]*://", ""), "#.*$", "")
     host = F.lower(F.regexp_extract(bare, r"^([^/?]*)", 1))
     rest = F.regexp_extract(bare, r"^[^/?]*(.*)$", 1)
     return F.concat(F.regexp_replace(F.regexp_replace(host, r"^www\.", ""), r":(80|443)$", ""),
-                    F.regexp_replace(rest, r"/$", ""))
+                    F.regexp_replace(rest, r"^([^?]*?)/(\?|$)", "$1$2"))
 
 
 def _last_response(batches):

@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.columns import beside
 from riskloom.llm.components import smallest_reachable
 from riskloom.session import checkpointed
 
@@ -62,6 +63,10 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     Groups are told apart by their fingerprints, so documents without an id, or with one
     that others have too, stay unless they are near-copies. A null id counts as the largest.
     """
+    return beside(docs, lambda own: _one_per_group(own, shingle_words, max_distance))
+
+
+def _one_per_group(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     # The text is part of the key because ids may be null or repeated.
     key = F.concat_ws("-", F.coalesce(F.sha2("text", 256), F.lit("")), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
     keyed = docs.withColumn("_key", key)

@@ -70,7 +70,8 @@ def _require_word_tokenizer(tokenizer: Tokenizer) -> None:
 def _frequent_counts(docs: DataFrame, definition: str, most: int) -> dict[bytes, int]:
     """Token counts of up to ``most`` pieces, the most frequent of about ``CHOICE_ROWS`` rows."""
     share = min(1.0, CHOICE_ROWS / max(1, docs.count()))
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("choice")), F.lit(1_000_000)) < int(share * 1_000_000))
+    # A share of the range of a 63-bit hash, so that it can be as small as the input is large.
+    chosen = docs.where(F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("choice")), 1) <= min(int(share * 2.0 ** 63), 2 ** 63 - 1))
     seen = checkpointed(
         chosen.select(F.explode(F.split("text", r"[ \t\n\x0B\f\r]+")).alias("piece"))
         .where("piece <> ''").groupBy("piece").agg(F.count(F.lit(1)).alias("n")))

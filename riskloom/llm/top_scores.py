@@ -134,10 +134,10 @@ def _products(a: np.ndarray, b: np.ndarray, own: np.ndarray) -> np.ndarray:
     return scores
 
 
-def _best(scores: np.ndarray, lows: np.ndarray, k: int) -> np.ndarray:
+def _countable(scores: np.ndarray, lows: np.ndarray, k: int) -> np.ndarray:
     """Where a score reaches its query's ``low`` and the k-th best of this block.
 
-    What ranks below the k-th of one block cannot be among the k best of all.
+    What ranks below the k-th of one block cannot be the k-th of all, so histograms need not count it.
     """
     kth = min(k, scores.shape[1])
     own = np.partition(scores, -kth, axis=1)[:, [-kth]]
@@ -146,7 +146,7 @@ def _best(scores: np.ndarray, lows: np.ndarray, k: int) -> np.ndarray:
 
 def _histogram(k: int, step: int):
     def count(block, query_ids, ids, scores, lows):
-        query, at = np.nonzero(_best(scores, lows, k))
+        query, at = np.nonzero(_countable(scores, lows, k))
         low = lows[query, 0]
         # Two longs can be further apart than a signed one holds.
         above = (scores[query, at] - low).view(np.uint64) // np.uint64(step)
@@ -159,9 +159,9 @@ def _histogram(k: int, step: int):
 
 def _reaching(k: int):
     def keep(block, query_ids, ids, scores, lows):
-        query, at = np.nonzero(_best(scores, lows, k))
+        query, at = np.nonzero((scores >= lows) & (scores > NEVER))
         found = pd.DataFrame({"query_id": query_ids[query], "vec_id": ids[at], "score": scores[query, at]})
-        # Many candidates may tie; this block's k first by id are enough.
+        # Very many candidates may tie with the k-th; this block's k first by id are enough.
         return found.sort_values(["score", "vec_id"], ascending=[False, True]).groupby("query_id").head(k)
 
     return keep

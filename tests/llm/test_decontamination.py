@@ -48,3 +48,15 @@ def test_no_items_and_no_documents(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     assert [(r.n_words, r.contaminated) for r in benchmark_overlap(docs, items).collect()] == [(2, False)]
     assert benchmark_overlap(docs.limit(0), items).collect() == []
+
+
+def test_own_columns_stay_and_common_blocks_are_told_apart(spark):
+    # Made-up questions that share their opening words.
+    items = spark.createDataFrame([(i, f"which of the following is a number like {i} or {i + 1} or {i + 2}") for i in range(40)],
+                                  "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Which of the following is a good idea?", 5, "u"),
+                                  (2, "Which of the following is: a number like 7 or 9?", 6, "v")],
+                                 "doc_id long, text string, found int, _found string")
+    got = {r.doc_id: r for r in benchmark_overlap(docs, items).collect()}
+    assert (got[1].n_hit, got[1].found, got[1]._found) == (0, 5, "u")
+    assert (got[2].n_hit, got[2]["items"], got[2].found) == (10, ["7"], 6)

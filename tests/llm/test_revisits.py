@@ -1,7 +1,9 @@
 import random
 from datetime import datetime, timedelta
 
-from riskloom.llm.revisits import merge_headers, parse_headers, resolve_revisits, validators_agree
+from pyspark.sql import functions as F
+
+from riskloom.llm.revisits import canonical_url, merge_headers, parse_headers, resolve_revisits, validators_agree
 
 SCHEMA = ("record_id string, record_type string, profile string, target_uri string, captured_at timestamp, "
           "status int, headers string, outcome string")
@@ -46,3 +48,10 @@ def test_nulls_and_no_records(spark):
     assert [(r.record_id, r.outcome, r.response_id) for r in resolve_revisits(records).collect()] == [
         ("b", "resolved", "c")] * 2
     assert resolve_revisits(records.limit(0)).collect() == []
+
+
+def test_only_the_path_loses_its_last_slash(spark):
+    urls = {"http://a.example/x/": "a.example/x", "https://www.A.example:443/": "a.example", "http://a.example/x/?next=/y/": "a.example/x?next=/y/",
+            "http://a.example/?q": "a.example?q", "http://a.example?next=/y/#z/": "a.example?next=/y/", "a.example//": "a.example/"}
+    rows = spark.createDataFrame([(u,) for u in urls], "u string").select("u", canonical_url(F.col("u")).alias("c")).collect()
+    assert {r.u: r.c for r in rows} == urls

@@ -12,6 +12,25 @@ def test_held_out_languages(spark, data_dir):
     assert got.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_the_language_is_the_codeword_with_the_least_loss():
+    rng = np.random.default_rng(4)
+    for n in (2, 3, 4, 7, 30):
+        codes = language.codewords(n)
+        assert len({tuple(c) for c in codes}) == n and (np.abs(codes.sum(0)) < n).all()
+        bits = codes.shape[1]
+        model = language.LanguageModel([f"l{i:02}" for i in range(n)], codes,
+                                       rng.normal(size=(language.BUCKETS + 1, bits)), rng.uniform(0.1, 1, bits))
+        for text in ("one two", "drei vier fünf", "x" * 300):
+            losses = []
+            for code in codes:
+                margins = [sum(p * w for p, w in zip(language.profile(text), column)) + column[-1] for column in model.weights.T]
+                losses.append(sum(t * np.log1p(np.exp(-c * m)) for t, c, m in zip(model.trust, code, margins)))
+            best, second = np.argsort(losses)[:2]
+            name, score, runner_up, ambiguous = language.decode(text, model, 0.9)
+            assert (name, runner_up) == (model.languages[best], model.languages[second])
+            assert np.isclose(score, 1 / np.exp(min(losses) - np.array(losses)).sum()) and ambiguous == (score < 0.9)
+
+
 def test_odd_texts_have_a_language_or_none(spark):
     words = {"aa": "lorem ipsum dolor ", "bb": "xyz zyx qwq ", "cc": "ñandú año niño "}
     rows = [(i, text * (1 + i % 3), lang, "x") for i in range(60) for lang, text in words.items()]

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.llm import top_scores as ts
 
@@ -42,3 +43,14 @@ def test_one_huge_vector_leaves_all_scores_exact(spark, size):
         scores = sorted((-sum(a * b for a, b in zip(units[q], x)), i) for i, x in units.items() if i != q)
         expected += [(q, rank, i, -s) for rank, (s, i) in enumerate(scores[:5], 1)]
     assert got == sorted(expected)
+
+
+def test_the_kth_scores_decide(spark, monkeypatch):
+    rows = [(i, [float(i), 1.0]) for i in range(60)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = lambda: ts.top_scores(vectors, vectors.where("vec_id = 7")).count()
+    assert found() == 5
+    edges = ts._kth_edges
+    higher = F.transform("lows", lambda low: low + 1)
+    monkeypatch.setattr(ts, "_kth_edges", lambda bins, k: edges(bins, k).withColumn("lows", higher))
+    assert found() == 4
