@@ -3,6 +3,10 @@
 ``STAGES`` lists the steps in order. Each takes ``(spark, docs, root)``, where ``root``
 holds the tables that the step needs beside ``docs``, and returns a DataFrame to be
 written and read again as the next step's ``docs``.
+
+``docs`` has ``doc_id``, ``text`` and, for the mix, ``source``. Whatever other columns it
+has come out as they are, whatever their names. Ids may be null or repeated, and repeated
+rows are documents of their own unless a step removes copies. A null text counts as empty.
 """
 
 from __future__ import annotations
@@ -11,22 +15,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import decontamination, jobs, line_crf, line_runs, mixing, simhash
+from riskloom.llm.columns import beside
 from riskloom.session import run_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     field = jobs.quality_field(jobs.table(spark, root, "documents"), jobs.table(spark, root, "labels"))
-    return line_crf.score_quality(docs, field).where("predicted = 1").select(docs.columns)
+    return beside(docs, lambda own: line_crf.score_quality(own, field).where("predicted = 1"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without passages of earlier ones; those with nothing else go."""
-    cut = line_runs.remove_repeated_runs(docs)
-    return (cut.where("n_removed = 0 or text rlike '[^ \\t-\\r]'")
-            .withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long"))
-                        .otherwise(F.col("n_chars")))
-            .select(docs.columns))
+    """Documents without passages of earlier ones; those with nothing else go.
+
+    Where there is an ``n_chars``, it follows the text.
+    """
+    def cut(own: DataFrame) -> DataFrame:
+        left = line_runs.remove_repeated_runs(own).where("n_removed = 0 or text rlike '[^ \\t-\\r]'")
+        if "n_chars" not in docs.columns:
+            return left
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        return left.withColumn("rest", F.when(F.col("n_removed") > 0, F.col("rest").withField("n_chars", length))
+                               .otherwise(F.col("rest")))
+
+    return beside(docs, cut)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -36,8 +48,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that repeat no benchmark passage."""
-    found = decontamination.benchmark_overlap(docs, jobs.table(spark, root, "benchmark"))
-    return found.where("not contaminated").select(docs.columns)
+    items = jobs.table(spark, root, "benchmark")
+    return beside(docs, lambda own: decontamination.benchmark_overlap(own, items).where("not contaminated"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
