@@ -20,7 +20,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 TOTAL_SHARE = 1.5
 MAX_REPEATS = 2.0
 #: Bits of the key by which a range is split at a time.
-SPLIT_BITS = 16
+SPLIT_BITS = 8
 #: More sources than this are joined by a shuffle.
 BROADCAST_SOURCES = 100_000
 WORD = r"[^\x20\x09-\x0D]+"
@@ -42,7 +42,7 @@ def word_takes(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_shar
     """
     sized = checkpointed(docs.select("doc_id", "source", _size().alias("size"), _key(seed).alias("key")))
     cuts = _cuts(sized, weights, total_share, max_repeats)
-    return _per_source(sized, cuts).select("doc_id", "source", "size", "source_size", "target", _taken().alias("taken"))
+    return _per_source(sized, cuts, _few(cuts)).select("doc_id", "source", "size", "source_size", "target", _taken().alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: float = TOTAL_SHARE,
@@ -58,7 +58,7 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "source", _size().alias("size"),
                        _key(seed).alias("key"))
     cuts = _cuts(checkpointed(rows.select("source", "size", "key")), weights, total_share, max_repeats)
-    taken = _per_source(rows, cuts).withColumn("taken", _taken()).where("taken > 0")
+    taken = _per_source(rows, cuts, _few(cuts)).withColumn("taken", _taken()).where("taken > 0")
     passes = taken.withColumn("epoch", F.explode(F.sequence(F.lit(1).cast("long"), F.ceil(F.col("taken") / F.col("size")))))
     left = F.least(F.col("size"), F.col("taken") - (F.col("epoch") - 1) * F.col("size")).cast("int")
     text = F.when(left < F.col("size"), _first_words(F.col("doc.text"), left)).otherwise(F.col("doc.text"))
@@ -82,10 +82,13 @@ def _taken() -> Column:
     return F.coalesce(F.col("passes") * F.col("size") + last, F.lit(0)).cast("long")
 
 
-def _per_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    """``rows`` with what ``sources`` says of their source."""
+def _few(sources: DataFrame) -> bool:
+    return sources.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES
+
+
+def _per_source(rows: DataFrame, sources: DataFrame, few: bool) -> DataFrame:
+    """``rows`` with what ``sources`` says of their source; ``few`` sources are broadcast."""
     of = sources.withColumnRenamed("source", "of")
-    few = of.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES
     return rows.join(F.broadcast(of) if few else of, F.col("source").eqNullSafe(F.col("of"))).drop("of")
 
 
@@ -99,10 +102,10 @@ def _cuts(sized: DataFrame, weights: tuple[float, ...], total_share: float, max_
     targets = _targets(sized, weights, total_share, max_repeats).select(
         "source", "source_size", "target", passes.alias("passes"),
         (F.floor("target") - passes * F.col("source_size")).alias("rest"))
-    zero = F.lit(0).cast("long")
+    zero, few = F.lit(0).cast("long"), _few(targets)
     cuts = targets.select("source", "rest", zero.alias("cut"), zero.alias("before"), zero.alias("at_cut"))
     for shift in range(64 - SPLIT_BITS, -1, -SPLIT_BITS):
-        inside = _per_source(sized.select("source", "size", "key"), cuts)
+        inside = _per_source(sized.select("source", "size", "key"), cuts, few)
         if shift + SPLIT_BITS < 64:
             inside = inside.where(F.shiftright("key", shift + SPLIT_BITS) == F.shiftright("cut", shift + SPLIT_BITS))
         # At most 2 to the power of SPLIT_BITS ranges per source.
