@@ -49,6 +49,7 @@ def assemble(matrix: DataFrame) -> DataFrame:
 class SplitData:
     train: DataFrame
     test: DataFrame
+    rows: DataFrame
     n_train: int
     persisted: list
 
@@ -66,7 +67,7 @@ def prepare(loans: DataFrame, seed: str = "42", test_fraction: float = 0.2) -> S
     train = data.where(~F.col("in_test")).select("loan_id", "features", "label", LABEL)
     n_train = train.count()
     train = for_training(train, n_train).persist(StorageLevel.MEMORY_AND_DISK)
-    return SplitData(train, data.where(F.col("in_test")), n_train, [train])
+    return SplitData(train, data.where(F.col("in_test")), data, n_train, [train])
 
 
 def for_training(train: DataFrame, n_train: int) -> DataFrame:

@@ -32,10 +32,11 @@ SCORES_SCHEMA = (f"file_name string, line_no bigint, {LABEL} int, in_test boolea
                  "predicted_default int")
 
 
-def score_profiles(lines: DataFrame, missed_cost: float = MISSED_COST) -> DataFrame:
+def score_profiles(lines: DataFrame, missed_cost: float = MISSED_COST, keep: list[str] | None = None) -> DataFrame:
     """``(file_name, line_no, is_default, in_test, probability, predicted_default)`` per valid line.
 
-    Applicants without a known outcome are scored, but have no ``in_test``.
+    Applicants without a known outcome are scored, but have no ``in_test``. The attributes
+    in ``keep`` are returned as well.
     """
     parsed = intake.parse_applicant_lines(lines).withColumn(LABEL, C.default_from_target("default_label"))
     applicants = stored(parsed.drop("default_label"), "profiles")
@@ -49,7 +50,7 @@ def score_profiles(lines: DataFrame, missed_cost: float = MISSED_COST) -> DataFr
     p = vector_to_array("probability")[1]
     return (model.fit(rows.where(~F.col("in_test"))).transform(rows)
             .select(*intake.LINE_KEY, LABEL, "in_test", p.alias("probability"),
-                    (p * missed_cost > 1 - p).cast("int").alias("predicted_default")))
+                    (p * missed_cost > 1 - p).cast("int").alias("predicted_default"), *(keep or [])))
 
 
 def held_out_quality(scored: DataFrame, missed_cost: float = MISSED_COST) -> tuple[DataFrame, DataFrame]:

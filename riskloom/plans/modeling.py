@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import columns as C
-from riskloom.operators import features, kpis, models, profile, validation
+from riskloom.operators import (backtest, explanations, fairness, features, kpis, models, profile,
+                                validation)
 from riskloom.session import run_folder
 from riskloom.sources import tables as T
 from riskloom.sources.store import TableStore
@@ -167,3 +168,25 @@ def score_full_profile(spark: SparkSession, root: str, store_root: str | None =
     store.overwrite("profile_report", report)
     store.overwrite("profile_cost", cost)
     return scored
+
+
+def fair_lending_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Refusals and wrong decisions of the full-profile model by sex, age and foreign-worker status."""
+    return fairness.fair_lending_audit(T.applicant_lines(spark, root), T.code_book(spark, root))
+
+
+def explain_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per loan and feature, how far it moves the log-odds of default, the strongest first."""
+    return explanations.explain_scores(T.loans(spark, root))
+
+
+def backtest_over_time(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Default probability of every month's applicants by a model of earlier months only.
+
+    Also writes ``backtest_quality`` to the store: AUC, mean probability and default rate
+    per tested month."""
+    store = TableStore(spark, store_root or run_folder(spark, "backtest"))
+    store.overwrite("backtest", backtest.predict_forward(T.applicant_lines(spark, root)))
+    predictions = store.read("backtest", backtest.PREDICTIONS_SCHEMA)
+    store.overwrite("backtest_quality", backtest.quality_by_month(predictions))
+    return predictions
