@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom import schemas
 
@@ -46,6 +47,21 @@ def risk_scores(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "risk_scores")
 
 
+# Landed data that one micro-batch takes: enough to outweigh the fixed cost of a batch.
+BYTES_PER_TRIGGER = 256 << 20
+
+
+def file_stream(spark: SparkSession, schema: StructType, landing_dir: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of landed Parquet files, oldest first.
+
+    A micro-batch takes ``max_files_per_trigger`` files. By default it takes files up to a
+    fixed size instead, so that many small files do not need a batch each."""
+    limit = (("maxBytesPerTrigger", BYTES_PER_TRIGGER) if max_files_per_trigger is None
+             else ("maxFilesPerTrigger", max_files_per_trigger))
+    return spark.readStream.schema(schema).option(*limit).parquet(landing_dir)
+
+
 def read_landed_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read raw landed text files into the ``applicant_lines`` shape.
 

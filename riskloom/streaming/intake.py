@@ -18,21 +18,20 @@ from riskloom.functions import columns as C
 from riskloom.operators import intake
 from riskloom.plans import refresh
 from riskloom.sources.store import TableStore
+from riskloom.sources.tables import file_stream
 
 BATCH = "batch_id"
 INTAKE_COUNTS = "intake_counts"
 INTAKE_LEDGER = "intake_ledger"
 
 
-def landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of landed applicant-line files (Parquet), oldest file first."""
-    return (spark.readStream.schema(schemas.APPLICANT_LINES)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing_dir))
+    return file_stream(spark, schemas.APPLICANT_LINES, landing_dir, max_files_per_trigger)
 
 
 def start_ingest(spark: SparkSession, landing_dir: str, code_book: DataFrame, store: TableStore,
-                 checkpoint: str, available_now: bool = True, max_files_per_trigger: int = 1) -> StreamingQuery:
+                 checkpoint: str, available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the continuous ingest into ``loans`` and ``quarantine``; progress is kept in
     ``checkpoint``."""
     def ingest(batch: DataFrame, batch_id: int) -> None:
@@ -87,7 +86,7 @@ def count_batch(batch: DataFrame, batch_id: int, store: TableStore) -> None:
 
 
 def start_intake_counts(spark: SparkSession, landing_dir: str, store: TableStore, checkpoint: str,
-                        available_now: bool = True, max_files_per_trigger: int = 1) -> StreamingQuery:
+                        available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the intake counts per business date current; progress is kept in ``checkpoint``."""
     writer = (landed_lines(spark, landing_dir, max_files_per_trigger).writeStream
               .foreachBatch(lambda batch, batch_id: count_batch(batch, batch_id, store))

@@ -23,18 +23,18 @@ from riskloom import schemas
 from riskloom.functions import columns as C
 from riskloom.operators import models
 from riskloom.sources.store import TableStore
+from riskloom.sources.tables import file_stream
 
 TIER_STATE = "stream_tier_state"
 
 
-def score_rows(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    return (spark.readStream.schema(schemas.RISK_SCORES)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir))
+def score_rows(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return file_stream(spark, schemas.RISK_SCORES, landing_dir, max_files_per_trigger)
 
 
 def start_tier_summary(spark: SparkSession, landing_dir: str, loans: DataFrame, store: TableStore,
                        checkpoint: str, available_now: bool = True,
-                       max_files_per_trigger: int = 1) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Maintain per-tier running sums of score rows joined to the loan book."""
     loan_side = loans.select("loan_id", "loan_amount", C.default_flag("loan_status").alias("_default"))
     pairs = score_rows(spark, landing_dir, max_files_per_trigger).join(loan_side, "loan_id", "inner")
@@ -79,14 +79,13 @@ def tier_summary(store: TableStore) -> DataFrame:
         C.mean_points_pct("_bp_sum", "_bp_n").alias("avg_default_prob_pct"))
 
 
-def appended_loans(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    return (spark.readStream.schema(schemas.LOANS)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir))
+def appended_loans(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return file_stream(spark, schemas.LOANS, landing_dir, max_files_per_trigger)
 
 
 def start_scoring(spark: SparkSession, landing_dir: str, model, encoding: DataFrame,
                   store: TableStore, checkpoint: str, available_now: bool = True,
-                  max_files_per_trigger: int = 1) -> StreamingQuery:
+                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Score each micro-batch of appended loans with ``model`` and store the scores."""
     def score(df: DataFrame, batch_id: int) -> None:
         first, last = df.agg(F.min("loan_id"), F.max("loan_id")).first()

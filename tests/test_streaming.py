@@ -99,3 +99,14 @@ def test_lines_that_land_late_or_again_count_once(spark, scratch):
     assert store.count("quarantine") == 4
     got = {r.business_date.day: tuple(r)[1:] for r in SI.intake_counts(store).collect()}
     assert got == {1: (4, 2, 1, 1), 2: (2, 2, 1, 1), 11: (2, 2, 1, 1), 12: (2, 2, 1, 1)}
+
+
+def test_small_files_share_a_batch(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    for n in range(1, 5):  # made-up landed files
+        _land(spark, [(f"x/apps_2024010{n}_1.txt", 1, LINE.format(t=2), T0)], landing)
+    query = SI.start_intake_counts(spark, landing, store, os.path.join(scratch, "ckpt"))
+    _run(query)
+    assert [p["numInputRows"] > 0 for p in query.recentProgress].count(True) == 1
+    assert sorted(r.business_date.day for r in SI.intake_counts(store).collect()) == [1, 2, 3, 4]
