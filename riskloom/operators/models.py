@@ -10,11 +10,13 @@ not replay the whole ensemble.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,7 +66,7 @@ def prepare(loans: DataFrame, seed: str = "42", test_fraction: float = 0.2) -> S
     (features, label) frame, sized so each task has a useful amount of work."""
     is_test = in_test(labelled_loans(loans), test_fraction, seed)
     data = assemble(build_feature_matrix(loans).withColumn("in_test", is_test))
-    train = data.where(~F.col("in_test")).select("loan_id", "features", "label", LABEL)
+    train = data.where(~F.col("in_test")).select("loan_id", *FEATURES, "features", "label", LABEL)
     n_train = train.count()
     train = for_training(train, n_train).persist(StorageLevel.MEMORY_AND_DISK)
     return SplitData(train, data.where(F.col("in_test")), data, n_train, [train])
@@ -90,13 +92,37 @@ def fit_logistic(train: DataFrame, n_train: int, c: float = LOGISTIC_C,
 
 
 def fit_gbt(train: DataFrame, trees: int = GBT_TREES, step: float = GBT_STEP,
-            depth: int = GBT_DEPTH, seed: int = GBT_SEED, max_bins: int = GBT_MAX_BINS):
-    """Boosted regression trees with log loss and no subsampling."""
+            depth: int = GBT_DEPTH, seed: int = GBT_SEED, max_bins: int = GBT_MAX_BINS) -> PipelineModel:
+    """Boosted regression trees with log loss and no subsampling.
+
+    Trees see a feature in ``max_bins`` bins at most, so rows with the same bins and label
+    are alike to them. Those are trained as one row that weighs as much as all of them,
+    and a tree costs what the bins in use do, however many loans share them."""
     checkpoint_root(train.sparkSession)
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=trees, stepSize=step,
+    binning = PipelineModel(_binning(train, max_bins))
+    alike = (binning.transform(train).groupBy("binned", "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    gbt = GBTClassifier(featuresCol="binned", labelCol="label", weightCol="weight", maxIter=trees, stepSize=step,
                         maxDepth=depth, seed=seed, subsamplingRate=1.0, lossType="logistic",
                         maxBins=max_bins, checkpointInterval=10)
-    return gbt.fit(train)
+    try:
+        return PipelineModel([*binning.stages, gbt.fit(for_training(alike, alike.count()))])
+    finally:
+        alike.unpersist()
+
+
+def _binning(train: DataFrame, max_bins: int) -> list:
+    """Stages that add ``binned``: the features, those with many values cut at their quantiles."""
+    distinct = train.agg(*[F.approx_count_distinct(f).alias(f) for f in FEATURES]).first()
+    wide = [f for f in FEATURES if distinct[f] > max_bins]
+    if not wide:
+        return [VectorAssembler(inputCols=FEATURES, outputCol="binned", handleInvalid="keep")]
+    shares = [k / max_bins for k in range(1, max_bins)]
+    cuts = [sorted(set(c)) for c in train.approxQuantile(wide, shares, 0.1 / max_bins)]
+    bins = {f: f"{f}_bin" for f in wide}
+    return [Bucketizer(splitsArray=[[-math.inf, *c, math.inf] for c in cuts], inputCols=wide,
+                       outputCols=list(bins.values()), handleInvalid="keep"),
+            VectorAssembler(inputCols=[bins.get(f, f) for f in FEATURES], outputCol="binned", handleInvalid="keep")]
 
 
 def coefficients(model) -> list[tuple[str, float]]:

@@ -101,6 +101,23 @@ def test_boosting_learns_and_scores_every_loan(spark):
     assert scored.select("scored_at").distinct().count() == 1
 
 
+def test_loans_that_trees_cannot_tell_apart_are_trained_as_one_row(spark, monkeypatch):
+    loans = _loans(spark, 300)
+    copies = loans.crossJoin(spark.range(4)).withColumn("loan_id", F.col("loan_id") + 10_000 * F.col("id")).drop("id")
+    train = models.assemble(features.build_feature_matrix(copies))
+    seen = {}
+    fit = models.GBTClassifier._fit
+
+    def watched(self, rows):
+        seen.update(rows.agg(F.count(F.lit(1)).alias("rows"), F.sum(self.getWeightCol()).alias("loans")).first().asDict())
+        return fit(self, rows)
+
+    monkeypatch.setattr(models.GBTClassifier, "_fit", watched)
+    model = models.fit_gbt(train, trees=3)
+    assert seen["rows"] <= 300 and seen["loans"] == 1200
+    assert models.predict(model, train).count() == 1200
+
+
 def test_tie_keeps_boosting():
     fitted = models.FittedModels(None, {}, {}, {models.LOGISTIC: 0.7, models.BOOSTING: 0.7})
     assert fitted.selected == models.BOOSTING
