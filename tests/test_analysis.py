@@ -78,3 +78,12 @@ def test_combinations_equal_counting_all_subsets(spark):
     assert {tuple(r.conditions): (r.applicants, r.defaults) for r in got} == expected and len(got) == len(expected) > 3
     assert all(r.lift == pytest.approx(r.defaults / r.applicants / (failed / total)) for r in got)
     assert combinations.risky_combinations(applicants.where("is_default = 0")).collect() == []
+
+
+def test_combinations_are_counted_on_bits_not_on_rows(spark):
+    # Made-up applicants: 130 fill more than two words of 64 bits, so the last word is padded.
+    applicants = spark.range(130).select((F.col("id") % 2 == 0).cast("int").alias("is_default"),
+                                         F.when(F.col("id") % 3 == 0, "rent").alias("housing"))
+    bits = combinations._as_bits(applicants.coalesce(1), [("housing", "rent")])
+    assert bits.count() == 1
+    assert combinations._counted(bits, [(0,)], 1) == {(0,): (44, 22)}
