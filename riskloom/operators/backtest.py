@@ -57,7 +57,8 @@ def predict_forward(lines: DataFrame) -> DataFrame:
         .where("n > 0").join(months, "month")
         .select(*group, "month", (_log_odds(rate) - _log_odds(F.col("rate"))).alias("weight")), "value-weights")
 
-    scored = applicants.join(months, "month")
+    # There is one row per month, so applicants need not be gathered by month.
+    scored = applicants.join(F.broadcast(months), "month")
     for a in ATTRIBUTES:
         own = weights.where(F.col("attribute") == a).select("month", F.col("value").alias(a), F.col("weight").alias(f"_{a}"))
         scored = scored.join(own, ["month", a], "left")

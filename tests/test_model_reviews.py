@@ -95,3 +95,9 @@ def test_contributions_add_up_to_the_log_odds(spark, sf001):
         assert list(parts.position) == list(range(1, 9)) and set(parts.feature) == set(features.FEATURES)
         assert parts.contribution.is_monotonic_decreasing
         assert 1 / (1 + exp(-average - parts.contribution.sum())) == pytest.approx(probability[loan_id], abs=1e-6)
+
+
+def test_applicants_are_not_gathered_by_month(spark):
+    rows = [("20240105", "A151", 30, 2), ("20240105", "A151", 30, 1), ("20240301", "A151", 30, 1)]
+    plan = backtest.predict_forward(_landed(spark, rows))._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan
