@@ -28,6 +28,8 @@ TEST_EVERY = 5
 #: False alarms that cost as much as one missed default.
 MISSED_COST = 5
 HASHED_FEATURES = 1 << 12
+#: Applicants whose vectors one task holds while the model is fitted.
+ROWS_PER_TASK = 250_000
 SCORES_SCHEMA = (f"file_name string, line_no bigint, {LABEL} int, in_test boolean, probability double, "
                  "predicted_default int")
 
@@ -48,11 +50,17 @@ def score_profiles(lines: DataFrame, missed_cost: float = MISSED_COST, keep: lis
                            numFeatures=HASHED_FEATURES)
     model = Pipeline(stages=[hasher, LogisticRegression(labelCol=LABEL, regParam=1e-4)])
     p = vector_to_array("probability")[1]
-    return (model.fit(rows.where(~F.col("in_test"))).transform(rows)
+    return (model.fit(_spread(rows.where(~F.col("in_test")), applicants.count())).transform(rows)
             .select(*intake.LINE_KEY, LABEL, "in_test", p.alias("probability"),
                     (p * missed_cost > 1 - p).cast("int").alias("predicted_default"), *(keep or [])))
 
 
+def _spread(rows: DataFrame, applicants: int) -> DataFrame:
+    """``rows`` in so many parts that a task holds few: stored compactly, they take far more memory as vectors."""
+    parts = -(-applicants // ROWS_PER_TASK)
+    return rows.repartition(parts, *intake.LINE_KEY) if parts > rows.rdd.getNumPartitions() else rows
+
+
 def held_out_quality(scored: DataFrame, missed_cost: float = MISSED_COST) -> tuple[DataFrame, DataFrame]:
     """The classification report of the test rows, and one row with their AUC and cost.
 

@@ -1,5 +1,8 @@
 """Applicants scored on their full profile, on the landed lines."""
 
+from pyspark.sql import functions as F
+
+from riskloom.operators import profile
 from riskloom.plans import intake, modeling
 from riskloom.sources.store import TableStore
 
@@ -17,3 +20,10 @@ def test_full_profile_scores_every_applicant_and_beats_constant_predictions(spar
     for label in (0, 1):
         rows = scored.where(f"is_default = {label}")
         assert abs(rows.where("in_test").count() - rows.count() / 5) < 1
+
+
+def test_a_task_holds_a_bounded_number_of_applicants_while_fitting(spark, monkeypatch):
+    monkeypatch.setattr(profile, "ROWS_PER_TASK", 100)
+    rows = spark.range(1000).select(F.lit("f").alias("file_name"), F.col("id").alias("line_no")).coalesce(1)
+    assert profile._spread(rows, 1000).rdd.getNumPartitions() == 10
+    assert profile._spread(rows, 90).rdd.getNumPartitions() == 1
