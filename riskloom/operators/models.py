@@ -38,6 +38,8 @@ GBT_SEED = 42
 GBT_MAX_BINS = 32
 # Rows per training partition: enough work per task to amortise the per-tree jobs.
 ROWS_PER_TRAIN_PARTITION = 25_000
+# Growing a tree takes many short jobs, which cost more by their tasks than by their rows.
+ROWS_PER_TREE_PARTITION = 250_000
 
 
 def assemble(matrix: DataFrame) -> DataFrame:
@@ -72,9 +74,9 @@ def prepare(loans: DataFrame, seed: str = "42", test_fraction: float = 0.2) -> S
     return SplitData(train, data.where(F.col("in_test")), data, n_train, [train])
 
 
-def for_training(train: DataFrame, n_train: int) -> DataFrame:
+def for_training(train: DataFrame, n_train: int, rows_per_part: int = ROWS_PER_TRAIN_PARTITION) -> DataFrame:
     """``train`` in no more partitions than give each task a useful amount of work."""
-    parts = max(2, min(train.rdd.getNumPartitions(), -(-n_train // ROWS_PER_TRAIN_PARTITION)))
+    parts = max(2, min(train.rdd.getNumPartitions(), -(-n_train // rows_per_part)))
     return train.coalesce(parts)
 
 
@@ -106,7 +108,7 @@ def fit_gbt(train: DataFrame, trees: int = GBT_TREES, step: float = GBT_STEP,
                         maxDepth=depth, seed=seed, subsamplingRate=1.0, lossType="logistic",
                         maxBins=max_bins, checkpointInterval=10)
     try:
-        return PipelineModel([*binning.stages, gbt.fit(for_training(alike, alike.count()))])
+        return PipelineModel([*binning.stages, gbt.fit(for_training(alike, alike.count(), ROWS_PER_TREE_PARTITION))])
     finally:
         alike.unpersist()
 

@@ -130,3 +130,12 @@ def test_score_tiers_follow_cuts(spark, p, tier):
     from riskloom.functions import columns as C
     row = spark.createDataFrame([(p,)], "p double").select(C.risk_tier("p")).first()
     assert row[0] == tier
+
+
+def test_trees_are_grown_in_few_tasks(spark, monkeypatch):
+    kept = [F.pmod(F.shiftright("id", 2 * k), F.lit(4)).cast("double").alias(f) for k, f in enumerate(features.FEATURES)]
+    train = spark.range(60_000).select(*kept, F.lit(1.0).alias("label"))
+    parts = []
+    monkeypatch.setattr(models.GBTClassifier, "_fit", lambda self, rows: parts.append(rows.rdd.getNumPartitions()))
+    models.fit_gbt(train)
+    assert parts == [2]
