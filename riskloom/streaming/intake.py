@@ -9,6 +9,7 @@ safe to repeat after a stop, and no line is too late to count.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -71,18 +72,24 @@ def count_batch(batch: DataFrame, batch_id: int, store: TableStore) -> None:
     dates = [r[0] for r in lines.select("landed_on").distinct().collect()]
     seen = (store.read(INTAKE_LEDGER, LEDGER_SCHEMA)
             .where(F.col("landed_on").isin(dates) & (F.col(BATCH) < batch_id)).select(*intake.LINE_KEY))
-    first = lines.dropDuplicates(intake.LINE_KEY).join(seen, intake.LINE_KEY, "left_anti")
     valid = intake.is_valid_line("line")
     defaulted = valid & (F.substring_index(F.col("line"), " ", -1).try_cast("int") == F.lit(2))
+    # Judged before they are compared, so that the texts themselves are not shuffled.
+    judged = lines.select(*intake.LINE_KEY, "landed_on", valid.alias("valid"), defaulted.alias("defaulted"))
+    first = (judged.dropDuplicates(intake.LINE_KEY).join(seen, intake.LINE_KEY, "left_anti")
+             .persist(StorageLevel.MEMORY_AND_DISK))
     one = lambda *flags: [F.coalesce(F.lit(f) if isinstance(f, bool) else f, F.lit(False)).cast("long").alias(c)
                           for c, f in zip(COUNTS, flags)]
     day = C.business_date("file_name").alias("business_date")
     counts = (lines.select(day, *one(True, False, False, False))
-              .unionByName(first.select(day, *one(False, True, valid, defaulted)))
+              .unionByName(first.select(day, *one(False, True, F.col("valid"), F.col("defaulted"))))
               .groupBy("business_date").agg(*[F.sum(c).alias(c) for c in COUNTS]))
     number = F.lit(batch_id).cast("bigint")
-    store.append(INTAKE_COUNTS, counts.withColumn(BATCH, number))
-    store.append(INTAKE_LEDGER, first.select(*intake.LINE_KEY, "landed_on", number.alias(BATCH)))
+    try:
+        store.append(INTAKE_COUNTS, counts.withColumn(BATCH, number))
+        store.append(INTAKE_LEDGER, first.select(*intake.LINE_KEY, "landed_on", number.alias(BATCH)))
+    finally:
+        first.unpersist()
 
 
 def start_intake_counts(spark: SparkSession, landing_dir: str, store: TableStore, checkpoint: str,

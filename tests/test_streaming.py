@@ -110,3 +110,20 @@ def test_small_files_share_a_batch(spark, scratch):
     _run(query)
     assert [p["numInputRows"] > 0 for p in query.recentProgress].count(True) == 1
     assert sorted(r.business_date.day for r in SI.intake_counts(store).collect()) == [1, 2, 3, 4]
+
+
+def test_a_batch_looks_for_its_new_lines_once(spark, scratch, monkeypatch):
+    # Made-up lines; the second one landed twice.
+    at = dt.datetime(2024, 1, 2)
+    batch = spark.createDataFrame([("intake/a/apps_20240101_p_1.txt", n, "x", at) for n in (1, 2, 2)], schemas.APPLICANT_LINES)
+    store, plans = TableStore(spark, scratch), {}
+    append = store.append
+
+    def watched(name, df):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        append(name, df)
+
+    monkeypatch.setattr(store, "append", watched)
+    SI.count_batch(batch, 0, store)
+    assert all("InMemoryRelation" in plan for plan in plans.values()) and len(plans) == 2
+    assert [tuple(r)[1:] for r in SI.intake_counts(store).collect()] == [(3, 2, 0, 0)]
