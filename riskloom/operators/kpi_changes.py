@@ -19,30 +19,46 @@ SUMS = ["total_loans", "cents", "amount_n", "total_defaults", "bp_sum", "bp_n"]
 SEGMENT = ["segment_type", "segment"]
 
 
-def kpi_sums(loans: DataFrame, scores: DataFrame) -> DataFrame:
-    """Sums per segment over each member's current loan and that loan's latest score."""
-    current = loans.groupBy("member_id").agg(F.max(F.struct(*LOAN_FIELDS)).alias("loan")).select("loan.*")
-    pairs = current.join(audits.latest_score_per_loan(scores), "loan_id")
+def kpi_change(held_loans: DataFrame, held_scores: DataFrame, new_loans: DataFrame, new_scores: DataFrame) -> DataFrame:
+    """What new loans and scores add to the sums of every segment, negative where they take away.
+
+    A member counts with the current loan and that loan's latest score. Both are found as they
+    were and as they are now in one pass, so held rows move once for either."""
+    loans, scores = _marked(held_loans, new_loans), _marked(held_scores, new_scores)
+    touched = (new_loans.select("member_id")
+               .unionByName(loans.join(new_scores, "loan_id", "left_semi").select("member_id")).distinct())
+    loan, held = F.struct(*LOAN_FIELDS), ~F.col("new")
+    members = (loans.join(touched, "member_id", "left_semi").groupBy("member_id")
+               .agg(F.max(F.when(held, loan)).alias("before"), F.max(loan).alias("now")))
+    current = (members.select("*", F.explode(F.array_compact(F.array_distinct(F.array("before", "now")))).alias("loan"))
+               .select("member_id", "loan.*", F.col("loan").eqNullSafe(F.col("before")).alias("was"),
+                       F.col("loan").eqNullSafe(F.col("now")).alias("is")))
+    latest = audits.latest_key()
+    scored = (current.join(scores, "loan_id").groupBy(*current.columns)
+              .agg(F.max(F.when(F.col("was") & held, latest)).alias("before"), F.max(F.when(F.col("is"), latest)).alias("now"))
+              .where(~F.col("before").eqNullSafe(F.col("now"))))
+    sides = F.array(*[F.struct(F.lit(sign).alias("sign"), F.col(side).alias("score"))
+                      for side, sign in (("before", -1), ("now", 1))])
+    pairs = (scored.select(*LOAN_FIELDS, F.inline(sides)).where("score is not null")
+             .select(*LOAN_FIELDS, "sign", F.col("score.k2").alias("default_probability"), F.col("score.k3").alias("risk_tier")))
+    return _segment_sums(pairs)
+
+
+def _marked(held: DataFrame, new: DataFrame) -> DataFrame:
+    return held.withColumn("new", F.lit(False)).unionByName(new.withColumn("new", F.lit(True)))
+
+
+def _segment_sums(pairs: DataFrame) -> DataFrame:
+    """Sums per segment over loans with their scores, each taken with its ``sign``."""
     segments = [F.struct(F.lit(kind).alias("segment_type"), value.cast("string").alias("segment")) for kind, value in
                 [("portfolio", F.lit(None)), *[(c, F.col(c)) for c in ("risk_tier", "purpose", "employment_length")]]]
     measures = [F.lit(1), C.amount_cents("loan_amount"), F.col("loan_amount").isNotNull(), C.default_flag("loan_status"),
                 C.probability_points("default_probability"), F.col("default_probability").isNotNull()]
-    return (pairs.select(F.inline(F.array(*segments)), *[m.cast("decimal(38,0)").alias(s) for m, s in zip(measures, SUMS)])
+    signed = [F.when(F.col("sign") < 0, -m.cast("decimal(38,0)")).otherwise(m.cast("decimal(38,0)")) for m in measures]
+    return (pairs.select(F.inline(F.array(*segments)), *[m.alias(s) for m, s in zip(signed, SUMS)])
             .groupBy(*SEGMENT).agg(*_totals()))
 
 
-def kpi_change(held_loans: DataFrame, held_scores: DataFrame, new_loans: DataFrame, new_scores: DataFrame) -> DataFrame:
-    """What new loans and scores add to the sums of every segment, negative where they take away."""
-    all_loans, all_scores = held_loans.unionByName(new_loans), held_scores.unionByName(new_scores)
-    touched = (new_loans.select("member_id")
-               .unionByName(all_loans.join(new_scores, "loan_id", "left_semi").select("member_id")).distinct())
-    now = all_loans.join(touched, "member_id", "left_semi")
-    before = held_loans.join(touched, "member_id", "left_semi")
-    gone = kpi_sums(before, held_scores.join(before, "loan_id", "left_semi"))
-    come = kpi_sums(now, all_scores.join(now, "loan_id", "left_semi"))
-    return added(come, gone.select(*SEGMENT, *[(-F.col(s)).alias(s) for s in SUMS]))
-
-
 def added(*sums: DataFrame) -> DataFrame:
     """Sums per segment over several tables of them."""
     rows = sums[0]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from oracle import compare, duckdb_rows
 from riskloom import schemas
-from riskloom.operators import history, kpis, recalibration
+from riskloom.operators import history, kpi_changes, kpis, recalibration
 from riskloom.plans import publishing, report_sql
 from riskloom.sources import tables
 from riskloom.sources.store import TableStore
@@ -78,6 +78,17 @@ def test_running_kpis_equal_a_full_computation(spark, sf001, scratch):
     assert rows(publishing.running_kpis(store, 1)) == earlier != rows(publishing.running_kpis(store))
 
 
+def test_a_batch_of_changes_reads_held_loans_few_times(spark):
+    made = lambda low, high: spark.range(low, high).select(
+        F.col("id").alias("member_id"), F.col("id").alias("loan_id"), F.lit(Decimal("5.00")).cast("decimal(12,2)").alias("loan_amount"),
+        *[F.lit("x").alias(c) for c in ("loan_status", "purpose", "employment_length")])
+    scores = spark.createDataFrame([(7, Decimal("0.1"), "Low", T0)], schemas.RISK_SCORES)
+    change = kpi_changes.kpi_change(made(7, 10), scores.limit(0), made(20, 22), scores)
+    assert change._jdf.queryExecution().optimizedPlan().toString().count("Range (7, 10") <= 3
+    assert {(r.segment_type, r.total_loans, r.cents) for r in change.collect()} == {
+        (kind, 1, 500) for kind in ("portfolio", "risk_tier", "purpose", "employment_length")}
+
+
 def test_any_past_date_can_be_asked_for(spark):
     loans = spark.createDataFrame([(1, Decimal(100), "Charged Off"), (2, None, "Fully Paid")],
                                   "loan_id long, loan_amount decimal(12,2), loan_status string")
