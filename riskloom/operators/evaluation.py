@@ -7,13 +7,12 @@ and ``neg(s)`` observations at score ``s``,
 
 Stored probabilities are decimal(5,4), so the per-score table has at most 199,999
 rows whatever the book size; it is built with a map-side combined ``groupBy`` and
-the running sum runs on that small table. For model scores (arbitrary doubles) Spark
-ML's exact evaluator is used, which sorts and sweeps the curve in a distributed way.
+the running sum runs on that small table. Model scores are arbitrary doubles, so their
+running sum is taken range by range.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,17 +113,27 @@ def misclassification_cost_by_cut(loans: DataFrame, scores: DataFrame, missed_co
 
 
 def model_auc(predictions: DataFrame, label: str = "label", score: str = "probability") -> float:
-    """Exact AUC of a model's probabilities (Spark ML evaluator with no binning).
-
-    Raises ``ValueError`` when the rows hold only one class."""
-    classes = predictions.agg(F.countDistinct(label).alias("k")).first()["k"]
-    if classes < 2:
+    """Exact AUC of a model's probabilities, by the rank-sum identity.
+
+    Distinct scores are dealt out by range, so each task ranks its own; the few sums of
+    every range are then put together. Raises ``ValueError`` when the rows hold only one class."""
+    positive = F.col(label).cast("double") > 0.5
+    counts = (predictions.groupBy(F.col(score).cast("double").alias("_score"))
+              .agg(F.count_if(positive).alias("pos"), F.count_if(~positive).alias("neg")))
+    below = Window.partitionBy("_range").orderBy("_score").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (counts.repartitionByRange("_score").withColumn("_range", F.spark_partition_id())
+              .withColumn("_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
+              .groupBy("_range").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"),
+                                     F.sum(F.col("pos") * (F.col("_below") + F.col("neg") / 2)).alias("won"))
+              .orderBy("_range").collect())
+    won = positives = negatives = 0
+    for r in ranges:
+        won += r["won"] + r["pos"] * negatives
+        positives += r["pos"]
+        negatives += r["neg"]
+    if not positives or not negatives:
         raise ValueError(ONE_CLASS_ERROR)
-    data = predictions.select(F.col(score).cast("double").alias("_score"),
-                              F.col(label).cast("double").alias("_label"))
-    ev = BinaryClassificationEvaluator(rawPredictionCol="_score", labelCol="_label",
-                                       metricName="areaUnderROC", numBins=0)
-    return float(ev.evaluate(data))
+    return won / (positives * negatives)
 
 
 CLASS_NAMES = ("No Default", "Default")
