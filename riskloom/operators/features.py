@@ -32,7 +32,8 @@ def label_encode_features(loans: DataFrame, features: list[str] | None = None) -
     """(feature, value, index): 0-based code-point rank of each distinct value."""
     features = features or CATEGORICAL_FEATURES
     values = loans.select(*[F.coalesce(F.col(f), F.lit(MISSING_CATEGORY)).alias(f) for f in features])
-    distinct = values.unpivot([], features, "feature", "value").distinct()
+    # Loans share few combinations of values, so those are told apart before they are taken apart.
+    distinct = values.distinct().unpivot([], features, "feature", "value").distinct()
     w = Window.partitionBy("feature").orderBy("value")
     return distinct.select("feature", "value",
                            (F.row_number().over(w) - 1).cast("int").alias("index"))

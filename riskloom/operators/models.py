@@ -1,10 +1,10 @@
 """Default models: penalised logistic regression and gradient-boosted trees (Spark ML).
 
 Both are fitted on the training rows of the stratified split, compared by exact test
-AUC (a tie keeps boosting), and the kept model scores every loan. Training data is
-assembled once and persisted for both fits; boosting checkpoints its intermediate
-state to the cluster's checkpoint folder every few trees, so a lost executor does
-not replay the whole ensemble.
+AUC (a tie keeps boosting), and the kept model scores every loan. The encoded rows are
+written once to a compact table, which both fits and their evaluation read; boosting
+checkpoints its intermediate state to the cluster's checkpoint folder every few trees,
+so a lost executor does not replay the whole ensemble.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import columns as C
 from riskloom.operators import evaluation
 from riskloom.operators.features import FEATURES, LABEL, build_feature_matrix, in_test, labelled_loans
-from riskloom.session import checkpoint_root
+from riskloom.session import checkpoint_root, stored
 
 LOGISTIC, BOOSTING = "logistic", "boosting"
 
@@ -38,8 +38,9 @@ GBT_SEED = 42
 GBT_MAX_BINS = 32
 # Rows per training partition: enough work per task to amortise the per-tree jobs.
 ROWS_PER_TRAIN_PARTITION = 25_000
-# Growing a tree takes many short jobs, which cost more by their tasks than by their rows.
-ROWS_PER_TREE_PARTITION = 250_000
+# Growing a tree takes many short jobs: tasks of fewer rows cost more than they save, and
+# with more rows each, the distinct rows of a large book leave most cores idle.
+ROWS_PER_TREE_PARTITION = 100_000
 
 
 def assemble(matrix: DataFrame) -> DataFrame:
@@ -64,14 +65,15 @@ class SplitData:
 
 
 def prepare(loans: DataFrame, seed: str = "42", test_fraction: float = 0.2) -> SplitData:
-    """Feature matrix and split; the training rows are persisted as a slim
-    (features, label) frame, sized so each task has a useful amount of work."""
+    """Feature matrix and split, encoded once and read back from a table in the shared folder.
+
+    The training rows are not cached: the logistic fit keeps its own blocks of them, and
+    trees are grown on grouped ones."""
     is_test = in_test(labelled_loans(loans), test_fraction, seed)
-    data = assemble(build_feature_matrix(loans).withColumn("in_test", is_test))
-    train = data.where(~F.col("in_test")).select("loan_id", *FEATURES, "features", "label", LABEL)
+    data = assemble(stored(build_feature_matrix(loans).withColumn("in_test", is_test), "feature-matrix"))
+    train = data.where(~F.col("in_test"))
     n_train = train.count()
-    train = for_training(train, n_train).persist(StorageLevel.MEMORY_AND_DISK)
-    return SplitData(train, data.where(F.col("in_test")), data, n_train, [train])
+    return SplitData(for_training(train, n_train), data.where(F.col("in_test")), data, n_train, [])
 
 
 def for_training(train: DataFrame, n_train: int, rows_per_part: int = ROWS_PER_TRAIN_PARTITION) -> DataFrame:
@@ -101,14 +103,16 @@ def fit_gbt(train: DataFrame, trees: int = GBT_TREES, step: float = GBT_STEP,
     are alike to them. Those are trained as one row that weighs as much as all of them,
     and a tree costs what the bins in use do, however many loans share them."""
     checkpoint_root(train.sparkSession)
-    binning = PipelineModel(_binning(train, max_bins))
-    alike = (binning.transform(train).groupBy("binned", "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
-             .persist(StorageLevel.MEMORY_AND_DISK))
+    *cutting, assembler = _binning(train, max_bins)
+    # Grouped as plain numbers; only the groups are made into vectors.
+    bins = PipelineModel(cutting).transform(train).groupBy(*assembler.getInputCols(), "label")
+    alike = (assembler.transform(bins.agg(F.count(F.lit(1)).cast("double").alias("weight")))
+             .select("binned", "label", "weight").persist(StorageLevel.MEMORY_AND_DISK))
     gbt = GBTClassifier(featuresCol="binned", labelCol="label", weightCol="weight", maxIter=trees, stepSize=step,
                         maxDepth=depth, seed=seed, subsamplingRate=1.0, lossType="logistic",
                         maxBins=max_bins, checkpointInterval=10)
     try:
-        return PipelineModel([*binning.stages, gbt.fit(for_training(alike, alike.count(), ROWS_PER_TREE_PARTITION))])
+        return PipelineModel([*cutting, assembler, gbt.fit(for_training(alike, alike.count(), ROWS_PER_TREE_PARTITION))])
     finally:
         alike.unpersist()
 

@@ -139,3 +139,18 @@ def test_trees_are_grown_in_few_tasks(spark, monkeypatch):
     monkeypatch.setattr(models.GBTClassifier, "_fit", lambda self, rows: parts.append(rows.rdd.getNumPartitions()))
     models.fit_gbt(train)
     assert parts == [2]
+
+
+def test_loans_are_encoded_once_for_all_passes(spark):
+    data = models.prepare(_loans(spark, 200))
+    for rows in (data.train, data.test, data.rows):
+        assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert data.train.count() + data.test.count() == data.rows.count() == 200
+
+
+def test_many_distinct_rows_are_shared_out_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(models.GBTClassifier, "_fit", lambda self, rows: parts.append(rows.rdd.getNumPartitions()))
+    parts = []
+    kept = [F.pmod(F.shiftright("id", 3 * k), F.lit(8)).cast("double").alias(f) for k, f in enumerate(features.FEATURES)]
+    models.fit_gbt(spark.range(0, 240_000, 1, 8).select(*kept, F.lit(1.0).alias("label")))
+    assert parts == [3]
