@@ -145,3 +145,10 @@ def test_recalibrated_scores_come_closer_on_other_loans(spark, sf01, scratch):
     assert scored.count() == tables.risk_scores(spark, sf01).count()
     error = TableStore(spark, scratch).read("calibration_error", "stored_error double, calibrated_error double").first()
     assert 0 < error.calibrated_error < error.stored_error
+
+
+def test_scores_of_a_large_book_are_judged_in_more_tasks_than_buckets(store, monkeypatch):
+    monkeypatch.setattr(publishing, "ROWS_PER_TASK", 50)
+    scores, loans = store.read("risk_scores"), store.read("loans")
+    judged = publishing.judged_scores(scores, loans)
+    assert judged.rdd.getNumPartitions() >= (scores.count() + loans.count()) // 50 > store.buckets
